@@ -49,18 +49,25 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return decimal.Decimal(v).normalize()
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (round(x, 6) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df) -> list[tuple]:
@@ -74,4 +81,4 @@ def assert_same_rows(spark_df, duck_rows: list[tuple], ordered: bool = False):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w), f"{g} != {w}"
