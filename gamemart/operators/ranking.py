@@ -29,9 +29,11 @@ def _ordered(col_name: str, ascending: bool, nulls_last: bool) -> Column:
 def _prefix_counts(keys: DataFrame, order: list[Column], weight: str, partitions: int) -> DataFrame:
     """Add `_before`: the total weight of all rows strictly earlier in `order`.
 
-    `keys` must be unique on the order columns.
+    `keys` must be unique on the order columns. The range placement depends on a sample of the
+    input, so it is checkpointed (to the shared checkpoint folder) before it is used twice: the
+    per-partition totals and the in-partition running sums must see the same placement.
     """
-    ranged = keys.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    ranged = keys.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before_here", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     # One row per partition, so this window is bounded by the partition count.
