@@ -28,12 +28,12 @@ UNKNOWN = "Unknown"
 APP_FIELDS = ["type", "name", "publishers", "developers", "genres", "price_initial", "release_text"]
 
 
-def _app_entry(raw: DataFrame) -> DataFrame:
+def _app_entry(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add `_keys` (top-level keys, NULL unless the body is a JSON object) and `_entry` (the
     app's own entry parsed with the declared schema)."""
     own = F.expr("get_json_object(body, concat('$.', cast(appid as string)))")
     return raw.select(
-        "appid", "fetched_at", "body",
+        "appid", "fetched_at", "body", *(keep or []),
         F.json_object_keys("body").alias("_keys"),
         F.from_json(own, schemas.APP_ENTRY).alias("_entry"),
     )
@@ -61,10 +61,10 @@ def _accepted(parsed: DataFrame) -> Column:
     )
 
 
-def parse_app_details(raw: DataFrame, keep_body: bool = False) -> DataFrame:
+def parse_app_details(raw: DataFrame, keep_body: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Typed records of bodies that are JSON objects holding their own app id with success true and data."""
-    parsed = _app_entry(raw)
-    extra = ["body"] if keep_body else []
+    extra = (["body"] if keep_body else []) + list(keep or [])
+    parsed = _app_entry(raw, [c for c in extra if c != "body"])
     return parsed.where(_accepted(parsed)).select("appid", "fetched_at", *extra, *_fields(F.col("_entry")))
 
 
@@ -102,9 +102,9 @@ def parse_review_summaries(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- validation and choice
 
-def valid_game_responses(raw: DataFrame, keep_body: bool = False) -> DataFrame:
+def valid_game_responses(raw: DataFrame, keep_body: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Parsed responses that are games (type exactly 'game') with a non-blank name; adds `title`."""
-    parsed = parse_app_details(raw, keep_body=keep_body)
+    parsed = parse_app_details(raw, keep_body=keep_body, keep=keep)
     return parsed.where((F.col("type") == "game") & ~is_blank(F.col("name"))).withColumn(
         "title", strip_unicode(F.col("name"))
     )
@@ -114,13 +114,17 @@ def valid_game_records(raw: DataFrame) -> DataFrame:
     return valid_game_responses(raw).select("appid", "fetched_at", F.col("title").alias("name"))
 
 
-def winning_responses(raw: DataFrame) -> DataFrame:
-    """Per app id, its valid game response with the earliest fetched_at (then the smallest body)."""
-    valid = valid_game_responses(raw, keep_body=True)
+def winning_responses(raw: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+    """Per app id, its valid game response with the earliest fetched_at (then the smallest body).
+
+    `order_by` names other columns of `raw` that decide instead, such as an arrival sequence.
+    """
+    order = order_by or ["fetched_at", "body"]
+    valid = valid_game_responses(raw, keep_body=True, keep=[c for c in order if c not in ("fetched_at", "body")])
     fields = ["fetched_at", "title", *APP_FIELDS]
     return (
         valid.groupBy("appid")
-        .agg(F.min_by(F.struct(*fields), F.struct("fetched_at", "body")).alias("_w"))
+        .agg(F.min_by(F.struct(*fields), F.struct(*order)).alias("_w"))
         .select("appid", *[F.col(f"_w.{c}").alias(c) for c in fields])
     )
 

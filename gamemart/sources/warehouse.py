@@ -77,7 +77,10 @@ class Warehouse:
         paths = self.paths(table, log)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # The table folder is the base path, so version (and any data partition) folders are
+        # partition levels; only the declared columns are kept.
+        df = self.spark.read.option("basePath", f"{self.root}/{table}").schema(schema).parquet(*paths)
+        return df.select(*schema.fieldNames())
 
     def star(self) -> StarTables:
         """The catalogue and dimensions with the delivered sales feed (`game_sales`) as `sales`."""
@@ -120,7 +123,8 @@ class Warehouse:
 
     def staged(self, table: str, version: int, schema: T.StructType | None = None) -> DataFrame:
         """Rows a staged (or committed) version wrote for one table."""
-        return self.spark.read.schema(schema or TABLE_SCHEMAS[table]).parquet(self._folder(table, version))
+        schema = schema or TABLE_SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(self._folder(table, version)).select(*schema.fieldNames())
 
     def publish(self, version: int, modes: dict[str, str], info: dict[str, str] | None = None) -> None:
         """Make a staged version visible by writing its log record."""
