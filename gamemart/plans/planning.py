@@ -333,3 +333,116 @@ def run_demand_plan_build(spark: SparkSession, base: str) -> DataFrame:
 
 def run_plan_vs_actual(spark: SparkSession, base: str) -> DataFrame:
     return plan_vs_actual(load_star(spark, base))
+
+
+# ---------------------------------------------------------------- calibration
+
+FACTOR_LEVELS = {
+    "seasonal": lambda: F.month("month").cast("string"),
+    "review": lambda: F.when(F.col("positive_review_pct").isNull(), "none")
+    .when(F.col("positive_review_pct") >= 90, ">=90").when(F.col("positive_review_pct") >= 80, "80-89")
+    .when(F.col("positive_review_pct") >= 70, "70-79").when(F.col("positive_review_pct") >= 60, "60-69").otherwise("<60"),
+    "lifecycle": lambda: F.when(F.col("release_date").isNull(), "none")
+    .when(months_since(F.col("release_date"), F.col("month")) == 0, "0")
+    .when(months_since(F.col("release_date"), F.col("month")) <= 2, "1-2")
+    .when(months_since(F.col("release_date"), F.col("month")) <= 6, "3-6")
+    .when(months_since(F.col("release_date"), F.col("month")) <= 18, "7-18").otherwise(">18"),
+    "price_tier": lambda: F.col("base_units").cast("string"),
+}
+HAND_SET_COLUMN = {"seasonal": "seasonal_factor", "review": "review_factor", "lifecycle": "lifecycle_factor",
+                   "price_tier": "base_units"}
+
+
+def calibrate_demand_factors(db: StarTables, iterations: int = 6, start: dt.date = PLAN_START,
+                             end: dt.date = PLAN_END) -> DataFrame:
+    """Fit the four factor tables to observed monthly units and compare with the hand-set ones.
+
+    Observed units per catalogue game and month (each sale once) are fitted with a multiplicative
+    model units = tier x lifecycle x review x season by iterative proportional fitting: each
+    pass sets every level of one factor to observed / predicted-without-that-factor over its
+    rows. Each pass is a group-by over the (game, month) table with the small level tables
+    broadcast back. Months before release are left out. Fitted season, review and lifecycle
+    factors are rescaled to the hand-set level of the largest group, the scale moving into the
+    price tier. Returns `kind` 'factor' rows (factor, level, hand_set, fitted, rows) and 'fit'
+    rows with the root mean squared log error of each model over the observed rows.
+    """
+    games = db.games.dropDuplicates(["game_id"])
+    factors = demand_factors(games, start, end).join(
+        games.select("game_id", "positive_review_pct", "release_date"), "game_id")
+    last_day = (end.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    actual = (
+        distinct_sales(db.sales, "game_id", "sale_date", "units_sold")
+        .where(F.col("sale_date").between(F.lit(start.replace(day=1)), F.lit(last_day)))
+        .join(games.select("game_id"), "game_id", "left_semi")
+        .groupBy("game_id", month_start("sale_date").alias("month"))
+        .agg(F.sum(F.col("units_sold").cast("double")).alias("actual"))
+    )
+    rows = (
+        factors.where(F.col("lifecycle_factor") > 0).join(actual, ["game_id", "month"])
+        .where(F.col("actual") > 0)
+        .select("game_id", "month", "actual",
+                *[FACTOR_LEVELS[f]().alias(f"{f}_level") for f in FACTOR_LEVELS],
+                *[F.col(c).cast("double").alias(f"{f}_hand") for f, c in HAND_SET_COLUMN.items()])
+    )
+    spark = db.sales.sparkSession
+    path = work_folder(spark, "calibration")
+    rows.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+
+    fitted = {f: rows.groupBy(f"{f}_level").agg(F.first(f"{f}_hand").alias("fit")) for f in FACTOR_LEVELS}
+    for _ in range(iterations):
+        for f in FACTOR_LEVELS:
+            others = [g for g in FACTOR_LEVELS if g != f]
+            joined = rows
+            for g in others:
+                joined = joined.join(F.broadcast(fitted[g].withColumnRenamed("fit", f"{g}_fit")), f"{g}_level")
+            rest = F.lit(1.0)
+            for g in others:
+                rest = rest * F.col(f"{g}_fit")
+            levels = joined.groupBy(f"{f}_level").agg((F.sum("actual") / F.sum(rest)).alias("fit"))
+            # A factor has at most a few dozen levels: keep the small fitted table on the driver so
+            # the next pass does not re-run the whole chain of earlier passes.
+            fitted[f] = spark.createDataFrame(levels.collect(), f"{f}_level string, fit double")
+
+    scale = 1.0
+    tables = []
+    for f in FACTOR_LEVELS:
+        stats = rows.groupBy(f"{f}_level").agg(F.first(f"{f}_hand").alias("hand_set"), F.count(F.lit(1)).alias("rows"))
+        t = stats.join(fitted[f], f"{f}_level").withColumnRenamed(f"{f}_level", "level")
+        tables.append((f, t))
+    out = []
+    for f, t in tables:
+        if f == "price_tier":
+            continue
+        anchor = t.orderBy(F.col("rows").desc(), "level").first()
+        ratio = anchor.hand_set / anchor.fit if anchor.fit else 1.0
+        scale /= ratio
+        out.append(t.select(F.lit("factor").alias("kind"), F.lit(f).alias("factor"), "level", "hand_set",
+                            (F.col("fit") * F.lit(ratio)).alias("fitted"), "rows"))
+    price = dict(tables)["price_tier"]
+    out.append(price.select(F.lit("factor").alias("kind"), F.lit("price_tier").alias("factor"), "level", "hand_set",
+                            (F.col("fit") * F.lit(scale)).alias("fitted"), "rows"))
+
+    pred_fit = F.lit(1.0)
+    joined = rows
+    for f in FACTOR_LEVELS:
+        joined = joined.join(F.broadcast(fitted[f].withColumnRenamed("fit", f"{f}_fit")), f"{f}_level")
+        pred_fit = pred_fit * F.col(f"{f}_fit")
+    pred_hand = F.lit(1.0)
+    for f in FACTOR_LEVELS:
+        pred_hand = pred_hand * F.col(f"{f}_hand")
+    err = joined.agg(
+        F.sqrt(F.avg(F.pow(F.log(F.col("actual") / pred_hand), 2))).alias("hand"),
+        F.sqrt(F.avg(F.pow(F.log(F.col("actual") / pred_fit), 2))).alias("fit"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    out.append(err.select(F.lit("fit").alias("kind"), F.lit("all").alias("factor"), F.lit("rmse_log_units").alias("level"),
+                          F.col("hand").alias("hand_set"), F.col("fit").alias("fitted"), "rows"))
+    result = out[0]
+    for o in out[1:]:
+        result = result.unionByName(o)
+    return result
+
+
+def run_demand_factor_calibration(spark: SparkSession, base: str) -> DataFrame:
+    return calibrate_demand_factors(load_star(spark, base))
