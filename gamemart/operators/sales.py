@@ -10,42 +10,44 @@ from pyspark.sql.window import Window
 # Columns of a delivered sale, in the order used to break ties between copies loaded at the same time.
 SALE_COLUMNS = ("game_id", "platform_id", "country_id", "sale_date", "units_sold", "revenue_usd")
 
+def ntz_micros(c: F.Column) -> F.Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, independent of the session zone."""
+    seconds = (F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+               + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
+    return seconds * 1000000 + F.date_format(c, "SSSSSS").cast("bigint")
 
-def copy_order() -> F.Column:
-    """Total order on the copies of one sale: earliest `loaded_at` first; at equal times a copy
-    with revenue before one without, then the lowest row content. Used by every job that keeps
-    one copy per `sale_id`, so they all keep the same one."""
-    return F.struct(
-        F.col("loaded_at"), F.col("revenue_usd").isNull(), *[F.col(c) for c in SALE_COLUMNS],
-    )
 
+def copy_key() -> F.Column:
+    """Order of the copies of one sale as one bigint: earliest `loaded_at` first and, at the same
+    microsecond, a copy with revenue before one without. Used by every job that keeps one copy
+    per `sale_id`, so they all keep the same one."""
+    return ntz_micros(F.col("loaded_at")) * 4 + F.when(F.col("revenue_usd").isNull(), 2).otherwise(0)
 
-def distinct_sales(sales: DataFrame, *columns: str) -> DataFrame:
-    """One row per `sale_id` with the named columns, taken from its first copy in `copy_order`.
 
-    Copies of a sale normally agree on everything but `loaded_at`; choosing by a total order
-    keeps results deterministic when they do not, and across task retries. The aggregate is
-    keyed on `sale_id`, which spreads evenly however skewed the games are, and only the
-    projected columns travel through the shuffle. A clean fact without `loaded_at` (one row per
-    sale already) is only projected.
+def distinct_sales(sales: DataFrame, *columns: str) -> DataFrame:
+    """One row per `sale_id` with the named columns, taken from its first copy by `copy_key`.
+
+    Copies of a sale agree on everything but `loaded_at`; choosing by a total order keeps
+    results deterministic when they do not, and across task retries. Each column is picked with
+    `min_by(column, key)` on a bigint key, which runs as a partial hash aggregate keyed on
+    `sale_id`: repeats are dropped map-side, only the projected columns travel through the
+    shuffle, and `sale_id` spreads evenly however skewed the games are. A clean fact without
+    `loaded_at` (one row per sale already) is only projected.
     """
     keep = [c for c in columns if c != "sale_id"]
     if "loaded_at" not in sales.columns:
         return sales.select("sale_id", *keep)
-    picked = F.min_by(F.struct(*[F.col(c) for c in keep]), copy_order()) if keep else None
-    if picked is None:
+    if not keep:
         return sales.select("sale_id").distinct()
-    return sales.groupBy("sale_id").agg(picked.alias("_copy")).select("sale_id", *[F.col(f"_copy.{c}").alias(c) for c in keep])
+    keyed = sales.select("sale_id", *keep, copy_key().alias("_key"))
+    return keyed.groupBy("sale_id").agg(*[F.min_by(c, "_key").alias(c) for c in keep])
 
 
 def earliest_copies(sales: DataFrame) -> DataFrame:
-    """One row per `sale_id` with all delivered columns, `loaded_at` included, chosen by `copy_order`."""
+    """One row per `sale_id` with all delivered columns, `loaded_at` included, chosen by `copy_key`."""
     cols = [c for c in sales.columns if c != "sale_id"]
-    return (
-        sales.groupBy("sale_id")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), copy_order()).alias("_copy"))
-        .select("sale_id", *[F.col(f"_copy.{c}").alias(c) for c in cols])
-    )
+    keyed = sales.withColumn("_key", copy_key())
+    return keyed.groupBy("sale_id").agg(*[F.min_by(c, "_key").alias(c) for c in cols])
 
 
 def month_start(col: str | F.Column) -> F.Column:
