@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 
@@ -77,10 +78,49 @@ def with_position(
     position_col: str = "position",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add a dense 1..n position (plus `start` - 1) following `order`, which must be unique per row."""
+    """Add a dense 1..n position (plus `start` - 1) following `order`, which must be unique per row.
+
+    When the first order column is an integer that is never NULL, rows are placed in fixed-width
+    buckets of its range (a deterministic function of the row, so nothing needs checkpointing);
+    otherwise the range-partitioned placement is used.
+    """
     n = _partitions(df, partitions)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    first = df.schema[order[0]].dataType
+    if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        placed = _bucketed_positions(df, order, n * 4)
+        if placed is not None:
+            return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_before")
     ordered = [F.col(c).asc_nulls_first() for c in order]
     weighted = df.withColumn("_one", F.lit(1))
     placed = _prefix_counts(weighted, ordered, "_one", n)
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_one", "_before")
+
+
+def _bucketed_positions(df: DataFrame, order: list[str], buckets: int) -> DataFrame | None:
+    """`_before` for rows bucketed by equal-width ranges of the integral first order column.
+
+    Returns None when that column holds NULLs. Bucket counts form a table of at most `buckets`
+    rows, whose running totals are broadcast back; each bucket is ranked in its own window.
+    """
+    key = order[0]
+    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.when(F.col(key).isNull(), 1)).alias("nulls")).first()
+    if stats.nulls:
+        return None
+    if stats.lo is None:
+        return df.withColumn("_before", F.lit(0).cast("bigint"))
+    width = max(1, -(-(stats.hi - stats.lo + 1) // buckets))
+    bucketed = df.withColumn("_bucket", ((F.col(key) - F.lit(stats.lo)) / F.lit(width)).cast("bigint"))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: this window is bounded by the bucket count.
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    return (
+        bucketed.join(F.broadcast(offsets), "_bucket")
+        .withColumn("_before", F.col("_offset") + within - 1)
+        .drop("_bucket", "_offset")
+    )

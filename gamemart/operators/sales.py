@@ -12,9 +12,7 @@ SALE_COLUMNS = ("game_id", "platform_id", "country_id", "sale_date", "units_sold
 
 def ntz_micros(c: F.Column) -> F.Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, independent of the session zone."""
-    seconds = (F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
-               + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
-    return seconds * 1000000 + F.date_format(c, "SSSSSS").cast("bigint")
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 def copy_key() -> F.Column:
