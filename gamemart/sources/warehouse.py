@@ -63,24 +63,34 @@ class Warehouse:
         return log[-1]["version"] if log else 0
 
     def paths(self, table: str, log: list[dict] | None = None) -> list[str]:
-        versions: list[int] = []
+        paths: list[str] = []
         for record in log if log is not None else self.log():
             change = (record["changes"] or {}).get(table)
-            if change == "replace":
-                versions = [record["version"]]
+            if change == "attach":
+                paths = [record["info"][f"path:{table}"]]
+            elif change == "replace":
+                paths = [self._folder(table, record["version"])]
             elif change == "append":
-                versions.append(record["version"])
-        return [self._folder(table, v) for v in versions]
+                paths.append(self._folder(table, record["version"]))
+        return paths
 
     def read(self, table: str, schema: T.StructType | None = None, log: list[dict] | None = None) -> DataFrame:
         schema = schema or TABLE_SCHEMAS[table]
         paths = self.paths(table, log)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # The table folder is the base path, so version (and any data partition) folders are
-        # partition levels; only the declared columns are kept.
-        df = self.spark.read.option("basePath", f"{self.root}/{table}").schema(schema).parquet(*paths)
-        return df.select(*schema.fieldNames())
+        own = [p for p in paths if p.startswith(f"{self.root}/{table}/")]
+        outside = [p for p in paths if p not in own]
+        parts = []
+        if own:
+            # The table folder is the base path, so version (and any data partition) folders are
+            # partition levels; only the declared columns are kept.
+            parts.append(self.spark.read.option("basePath", f"{self.root}/{table}").schema(schema).parquet(*own))
+        parts.extend(self.spark.read.schema(schema).parquet(p) for p in outside)
+        df = parts[0].select(*schema.fieldNames())
+        for p in parts[1:]:
+            df = df.unionByName(p.select(*schema.fieldNames()))
+        return df
 
     def star(self) -> StarTables:
         """The catalogue and dimensions with the delivered sales feed (`game_sales`) as `sales`."""
@@ -163,8 +173,16 @@ class Warehouse:
         return wh
 
     @classmethod
-    def from_delivered(cls, spark: SparkSession, base: str, root: str, names: list[str] | None = None) -> "Warehouse":
-        from gamemart.sources.tables import read_table
+    def attach(cls, spark: SparkSession, root: str, paths: dict[str, str]) -> "Warehouse":
+        """A new warehouse whose first version refers to existing Parquet tables in place (read-only
+        sources are never written); later loads add their own version folders on top."""
+        wh = cls.empty(spark, root)
+        wh.publish(wh.version(refresh=True) + 1, {t: "attach" for t in paths},
+                   {"load": "attach", **{f"path:{t}": p for t, p in paths.items()}})
+        return wh
 
+    @classmethod
+    def from_delivered(cls, spark: SparkSession, base: str, root: str, names: list[str] | None = None) -> "Warehouse":
+        """A warehouse starting from the delivered tables under `base`, referred to in place."""
         names = names or ["publishers", "developers", "genres", "platforms", "countries", "games", "game_genres"]
-        return cls.create(spark, root, {n: read_table(spark, base, n) for n in names})
+        return cls.attach(spark, root, {n: f"{base.rstrip('/')}/{n}.parquet" for n in names})
