@@ -223,7 +223,8 @@ def refresh_datasets(db: StarTables, out: str, filters: SalesFilter | None = Non
     clean = db.with_tables(sales=spark.read.parquet(f"{out}/_fact"))
     rows = []
     for name, build in DATASETS.items():
-        df = build(clean)
+        # The genre view is not connected to the slicers, so it always reads the whole feed.
+        df = build(db) if name == "revenue_by_genre" else build(clean)
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(rows, "dataset string, row_count bigint")

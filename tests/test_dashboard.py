@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,15 @@ def test_genre_filter_keeps_each_sale_once(spark):
     f = measures.SalesFilter(genres=("Action", "Adventure", "RPG", "Indie"))
     sliced = measures.sliced_sales(db, f)
     assert sliced.count() == sliced.select("sale_id").distinct().count()
+
+
+def test_refresh_writes_every_dataset_and_genre_view_ignores_filters(spark, tmp_path):
+    from tests.edge import edge_tables
+    db = edge_tables(spark)
+    f = measures.SalesFilter(platforms=("P2",))
+    counts = {r.dataset: r.row_count for r in dashboard.refresh_datasets(db, str(tmp_path / "d"), f).collect()}
+    assert set(counts) == set(dashboard.DATASETS)
+    genre = {r.genre: r.revenue_usd for r in spark.read.parquet(str(tmp_path / "d" / "revenue_by_genre")).collect()}
+    assert genre["Action"] == D("120.00")
+    kpi = spark.read.parquet(str(tmp_path / "d" / "kpi_cards")).first()
+    assert kpi.total_revenue == D("60.00") and kpi.total_games == 5
