@@ -338,28 +338,3 @@ def run_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def run_ingest_summary(spark: SparkSession, base: str) -> DataFrame:
     db, raw, reviews = _landed(spark, base)
     return ingest_summary(raw, new_apps_only(winning_responses(raw), db.games))
-
-
-def _plan(spark: SparkSession, base: str) -> CatalogueLoad:
-    db, raw, reviews = _landed(spark, base)
-    return plan_catalogue_load(db, incoming_games(db, raw, reviews), dt.datetime.now().replace(microsecond=0))
-
-
-def run_publisher_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).publishers
-
-
-def run_developer_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).developers
-
-
-def run_genre_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).genres
-
-
-def run_games_append(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).games_added
-
-
-def run_game_genre_links(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).links_added

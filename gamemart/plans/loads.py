@@ -357,3 +357,46 @@ def run_seed_dimensions_load(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.empty(spark, work_folder(spark, "seed"))
     return seed_dimensions(wh, read_table(spark, base, "platforms"), read_table(spark, base, "countries"),
                            read_table(spark, base, "genres"))
+
+
+def _catalogue_load(spark: SparkSession, base: str) -> tuple[Warehouse, int | None]:
+    """Run one catalogue load into a warehouse over the delivered tables; returns it and the
+    version the load wrote (None when there was nothing to load)."""
+    wh = Warehouse.from_delivered(spark, base, work_folder(spark, "catalogue"))
+    before = wh.version(refresh=True)
+    raw, reviews = _landed(spark, base)
+    ingest_catalogue(wh, raw, reviews, dt.datetime.now().replace(microsecond=0))
+    after = wh.version(refresh=True)
+    return wh, (after if after > before else None)
+
+
+def run_publisher_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The whole publishers table after a load appended the new names."""
+    wh, _ = _catalogue_load(spark, base)
+    return wh.read("publishers")
+
+
+def run_developer_upsert(spark: SparkSession, base: str) -> DataFrame:
+    wh, _ = _catalogue_load(spark, base)
+    return wh.read("developers")
+
+
+def run_genre_upsert(spark: SparkSession, base: str) -> DataFrame:
+    wh, _ = _catalogue_load(spark, base)
+    return wh.read("genres")
+
+
+def run_games_append(spark: SparkSession, base: str) -> DataFrame:
+    """The game rows a load appended (existing rows are not rewritten)."""
+    wh, version = _catalogue_load(spark, base)
+    if version is None:
+        return spark.createDataFrame([], schemas.INPUT_SCHEMAS["games"])
+    return wh.staged("games", version)
+
+
+def run_game_genre_links(spark: SparkSession, base: str) -> DataFrame:
+    """The bridge rows a load appended."""
+    wh, version = _catalogue_load(spark, base)
+    if version is None:
+        return spark.createDataFrame([], schemas.INPUT_SCHEMAS["game_genres"])
+    return wh.staged("game_genres", version)
