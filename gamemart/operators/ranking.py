@@ -1,9 +1,15 @@
 """Exact whole-table ranks and positions without a single-partition window.
 
-A window with no PARTITION BY sorts every row in one task. These operators instead
-range-partition the rows, rank them inside each partition, and add the number of rows in all
-earlier partitions, taken from a table with one row per partition. Ties are collapsed before
-ranking, so a value shared by a third of all rows is one row, not one hot partition.
+A window with no PARTITION BY sorts every row in one task. These operators instead split the
+rows into buckets that follow the sort order, rank rows inside each bucket, and add the total
+weight of all earlier buckets, taken from a table with one row per bucket.
+
+For numeric keys the bucket bounds are approximate quantiles of the key, so buckets hold
+similar numbers of rows however the values are spread, and a row's bucket is a function of its
+value alone: the plan can be recomputed (after a lost executor, or for its two uses) and places
+every row in the same bucket. Other keys use a sampled range partitioning, which is
+checkpointed to the shared checkpoint folder before its two uses. Ties are collapsed before
+ranking, so a value shared by a third of all rows is one row, not one hot bucket.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -27,18 +35,39 @@ def _ordered(col_name: str, ascending: bool, nulls_last: bool) -> Column:
     return c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
 
 
-def _prefix_counts(keys: DataFrame, order: list[Column], weight: str, partitions: int) -> DataFrame:
+def _quantile_bucket(df: DataFrame, col: str, ascending: bool, nulls_last: bool, buckets: int) -> Column | None:
+    """A bucket number that never decreases along the sort order of `col`, or None for other types.
+
+    The bounds are `buckets - 1` approximate quantiles (one pass, a small list on the driver);
+    a value's bucket counts the bounds below it.
+    """
+    if not isinstance(df.schema[col].dataType, NUMERIC):
+        return None
+    value = F.col(col).cast("double")
+    probabilities = [i / buckets for i in range(1, buckets)]
+    sample = df.select(value.alias("_v")).where(F.col("_v").isNotNull())
+    bounds = sorted(set(sample.approxQuantile("_v", probabilities, 0.5 / buckets))) if probabilities else []
+    below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < value)) if bounds else F.lit(0)
+    index = below if ascending else F.lit(len(bounds)) - below
+    null_bucket = len(bounds) + 1 if nulls_last else -1
+    return F.when(F.col(col).isNull(), F.lit(null_bucket)).otherwise(index)
+
+
+def _prefix_counts(keys: DataFrame, order: list[Column], weight: str, bucket: Column | None, partitions: int) -> DataFrame:
     """Add `_before`: the total weight of all rows strictly earlier in `order`.
 
-    `keys` must be unique on the order columns. The range placement depends on a sample of the
-    input, so it is checkpointed (to the shared checkpoint folder) before it is used twice: the
-    per-partition totals and the in-partition running sums must see the same placement.
+    `keys` must be unique on the order columns, and `bucket` must not decrease along `order`.
+    Without a bucket, a range partitioning stands in for it and is checkpointed, because a
+    re-sampled placement would not match between the totals and the running sums.
     """
-    ranged = keys.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    if bucket is None:
+        placed = keys.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    else:
+        placed = keys.withColumn("_part", bucket)
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_before_here", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-    # One row per partition, so this window is bounded by the partition count.
-    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_part_total"))
+    placed = placed.withColumn("_before_here", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    totals = placed.groupBy("_part").agg(F.sum(weight).alias("_part_total"))
+    # One row per bucket, so this window is bounded by the bucket count.
     offsets = totals.select(
         "_part",
         F.coalesce(
@@ -47,7 +76,7 @@ def _prefix_counts(keys: DataFrame, order: list[Column], weight: str, partitions
         ).alias("_offset"),
     )
     return (
-        ranged.join(F.broadcast(offsets), "_part")
+        placed.join(F.broadcast(offsets), "_part")
         .withColumn("_before", F.col("_offset") + F.col("_before_here"))
         .drop("_part", "_before_here", "_offset")
     )
@@ -65,7 +94,8 @@ def with_rank(
     """Add SQL RANK() over the whole DataFrame ordered by `value`: equal values share the smallest rank."""
     n = _partitions(df, partitions)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = _prefix_counts(counts, [_ordered(value, ascending, nulls_last)], "_n", n)
+    bucket = _quantile_bucket(counts, value, ascending, nulls_last, n * 4)
+    ranked = _prefix_counts(counts, [_ordered(value, ascending, nulls_last)], "_n", bucket, n)
     ranks = ranked.select(F.col(value).alias("_v"), (F.col("_before") + 1).alias(rank_col))
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "inner").drop("_v")
 
@@ -78,49 +108,14 @@ def with_position(
     position_col: str = "position",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add a dense 1..n position (plus `start` - 1) following `order`, which must be unique per row.
+    """Add a dense 1..n position (plus `start` - 1) following `order` ascending, NULLs first.
 
-    When the first order column is an integer that is never NULL, rows are placed in fixed-width
-    buckets of its range (a deterministic function of the row, so nothing needs checkpointing);
-    otherwise the range-partitioned placement is used.
+    The order columns must be unique per row. Buckets follow the first order column; rows with
+    equal first values share a bucket and are ordered by the remaining columns inside it.
     """
     n = _partitions(df, partitions)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    first = df.schema[order[0]].dataType
-    if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        placed = _bucketed_positions(df, order, n * 4)
-        if placed is not None:
-            return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_before")
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    weighted = df.withColumn("_one", F.lit(1))
-    placed = _prefix_counts(weighted, ordered, "_one", n)
+    bucket = _quantile_bucket(df, order[0], True, False, n * 4)
+    placed = _prefix_counts(df.withColumn("_one", F.lit(1)), ordered, "_one", bucket, n)
     return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_one", "_before")
-
-
-def _bucketed_positions(df: DataFrame, order: list[str], buckets: int) -> DataFrame | None:
-    """`_before` for rows bucketed by equal-width ranges of the integral first order column.
-
-    Returns None when that column holds NULLs. Bucket counts form a table of at most `buckets`
-    rows, whose running totals are broadcast back; each bucket is ranked in its own window.
-    """
-    key = order[0]
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.when(F.col(key).isNull(), 1)).alias("nulls")).first()
-    if stats.nulls:
-        return None
-    if stats.lo is None:
-        return df.withColumn("_before", F.lit(0).cast("bigint"))
-    width = max(1, -(-(stats.hi - stats.lo + 1) // buckets))
-    bucketed = df.withColumn("_bucket", ((F.col(key) - F.lit(stats.lo)) / F.lit(width)).cast("bigint"))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: this window is bounded by the bucket count.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn("_before", F.col("_offset") + within - 1)
-        .drop("_bucket", "_offset")
-    )
