@@ -245,7 +245,9 @@ def underrated_games(db: StarTables, min_review: float = 90, n: int = 10) -> Dat
     """
     per_game = sales_by_game(db).select("game_id", "total_revenue")
     games = db.games.select("game_id", "title", "positive_review_pct").where(F.col("positive_review_pct").isNotNull())
-    reviewed = per_game.join(games, "game_id")
+    # One row per reviewed game, read three times (quantile bounds, ranks, count): written once to
+    # the shared checkpoint folder instead of re-running the de-duplication of the feed each time.
+    reviewed = per_game.join(games, "game_id").checkpoint(eager=True)
     ranked = with_rank(reviewed, "total_revenue", ascending=True, nulls_last=True)
     total = reviewed.agg(F.count(F.lit(1)).alias("_count"))
     pct = F.when(F.col("_count") <= 1, F.lit(0)).otherwise(
