@@ -129,6 +129,35 @@ def winning_responses(raw: DataFrame, order_by: list[str] | None = None) -> Data
     )
 
 
+def latest_valid_responses(raw: DataFrame) -> DataFrame:
+    """Per app id, its valid game response with the latest fetched_at (then the largest body)."""
+    valid = valid_game_responses(raw, keep_body=True)
+    fields = ["fetched_at", "title", *APP_FIELDS]
+    return (
+        valid.groupBy("appid")
+        .agg(F.max_by(F.struct(*fields), F.struct("fetched_at", "body")).alias("_w"))
+        .select("appid", *[F.col(f"_w.{c}").alias(c) for c in fields])
+    )
+
+
+def catalogue_price_changes(games: DataFrame, app_details_raw: DataFrame) -> DataFrame:
+    """Catalogue games whose latest valid landed response lists a different price.
+
+    The landed price follows the catalogue's price rule (cents to dollars, 0.00 without a price);
+    a NULL catalogue price counts as different from any landed price.
+    """
+    latest = app_fields(latest_valid_responses(app_details_raw)).select(
+        "appid", "fetched_at", F.col("base_price_usd").alias("landed_price"))
+    catalogue = games.select("game_id", "steam_appid", "title", F.col("base_price_usd").alias("catalogue_price")) \
+        .where(F.col("steam_appid").isNotNull())
+    joined = catalogue.join(latest, catalogue["steam_appid"] == latest["appid"])
+    return joined.where(~F.col("catalogue_price").eqNullSafe(F.col("landed_price"))).select(
+        "game_id", "steam_appid", "title", "catalogue_price", "landed_price",
+        (F.col("landed_price") - F.col("catalogue_price")).cast("decimal(11,2)").alias("price_change"),
+        "fetched_at",
+    )
+
+
 def earliest_valid_response(raw: DataFrame) -> DataFrame:
     return winning_responses(raw).select("appid", "fetched_at", F.col("title").alias("name"))
 
@@ -338,3 +367,7 @@ def run_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def run_ingest_summary(spark: SparkSession, base: str) -> DataFrame:
     db, raw, reviews = _landed(spark, base)
     return ingest_summary(raw, new_apps_only(winning_responses(raw), db.games))
+
+
+def run_catalogue_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    return catalogue_price_changes(read_table(spark, base, "games"), read_table(spark, base, "app_details_raw"))

@@ -382,3 +382,28 @@ def run_platform_quarter_performance(spark: SparkSession, base: str) -> DataFram
 
 def run_genre_revenue(spark: SparkSession, base: str) -> DataFrame:
     return genre_revenue(load_star(spark, base))
+
+
+def publisher_quarter_share(db: StarTables) -> DataFrame:
+    """Each publisher's revenue per calendar quarter, its share of that quarter's revenue from
+    sales of published games, and its rank in the quarter (ties share the smallest rank).
+
+    Sales are reduced to one row per (game, quarter) before games and publishers are joined;
+    the window runs per quarter over that quarter's publishers only.
+    """
+    s = distinct_sales(db.sales, "game_id", "sale_date", "revenue_usd")
+    per_game = s.groupBy("game_id", quarter_start("sale_date").alias("quarter")).agg(F.sum("revenue_usd").alias("r"))
+    owners = db.games.select("game_id", "publisher_id").where(F.col("publisher_id").isNotNull())
+    pubs = db.publishers.select("publisher_id", F.col("name").alias("publisher"))
+    agg = (
+        per_game.join(owners, "game_id").join(pubs, "publisher_id")
+        .groupBy("quarter", "publisher").agg(F.sum("r").cast(REVENUE_SUM).alias("revenue"))
+    )
+    in_quarter = Window.partitionBy("quarter")
+    share = F.try_divide(F.col("revenue"), F.sum("revenue").over(in_quarter)).cast("double")
+    rank = F.rank().over(in_quarter.orderBy(F.col("revenue").desc_nulls_last()))
+    return agg.select("quarter", "publisher", "revenue", share.alias("revenue_share"), rank.alias("quarter_rank"))
+
+
+def run_publisher_quarter_share(spark: SparkSession, base: str) -> DataFrame:
+    return publisher_quarter_share(load_star(spark, base))

@@ -171,3 +171,17 @@ SELECT ge.name AS genre, CAST(SUM(pg.r) AS DECIMAL(24,2)) AS revenue_usd, CAST(S
 FROM pg JOIN links l ON l.game_id = pg.game_id JOIN genres ge ON ge.genre_id = l.genre_id
 GROUP BY ge.name ORDER BY revenue_usd DESC NULLS LAST
 """
+
+PUBLISHER_QUARTER_SHARE_SQL = f"""
+WITH {SALES_ONCE},
+pg AS (SELECT game_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter, SUM(revenue_usd) AS r
+       FROM s GROUP BY 1, 2),
+a AS (SELECT pg.quarter, pu.name AS publisher, CAST(SUM(pg.r) AS DECIMAL(24,2)) AS revenue
+      FROM pg JOIN games g ON g.game_id = pg.game_id JOIN publishers pu ON pu.publisher_id = g.publisher_id
+      GROUP BY 1, 2)
+SELECT quarter, publisher, revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY quarter) = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY quarter) AS DOUBLE) END AS revenue_share,
+       CAST(rank() OVER (PARTITION BY quarter ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS quarter_rank
+FROM a
+"""

@@ -237,3 +237,24 @@ def test_upserts_and_append(spark, folder):
         assert got[a].game_id == max_game + i
         assert got[a].title == f["title"] and got[a].created_at == load_time
     assert plan.links_added.count() == plan.links_added.distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalogue_price_changes(spark, folder):
+    df, rows = _raw(spark, folder)
+    latest = {}
+    for r, body in _parsed_with_body(rows):
+        if r[2] == "game" and r[3] is not None and strip(r[3]) != "":
+            key = (r[1], body)
+            if r[0] not in latest or key > latest[r[0]][0]:
+                latest[r[0]] = (key, r)
+    games = read_table(spark, sf_dir(folder), "games")
+    want = []
+    for g in games.collect():
+        if g.steam_appid in latest:
+            w = latest[g.steam_appid][1]
+            landed = ref_fields(w)["base_price_usd"]
+            if g.base_price_usd != landed:
+                change = None if g.base_price_usd is None else landed - g.base_price_usd
+                want.append((g.game_id, g.steam_appid, g.title, g.base_price_usd, landed, change, w[1]))
+    assert_same_rows(cat.catalogue_price_changes(games, df), want)

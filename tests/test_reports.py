@@ -22,6 +22,7 @@ CASES = [
     (reports.executive_sale_rows, reports_sql.EXECUTIVE_SALE_ROWS_SQL, False),
     (reports.platform_quarter_performance, reports_sql.PLATFORM_QUARTER_PERFORMANCE_SQL, False),
     (reports.genre_revenue, reports_sql.GENRE_REVENUE_SQL, False),
+    (reports.publisher_quarter_share, reports_sql.PUBLISHER_QUARTER_SHARE_SQL, False),
 ]
 
 
