@@ -258,3 +258,28 @@ def test_catalogue_price_changes(spark, folder):
                 change = None if g.base_price_usd is None else landed - g.base_price_usd
                 want.append((g.game_id, g.steam_appid, g.title, g.base_price_usd, landed, change, w[1]))
     assert_same_rows(cat.catalogue_price_changes(games, df), want)
+
+
+def ref_reason(appid, body):
+    obj = _load(body)
+    if obj is None:
+        return "unparseable"
+    if str(appid) not in obj:
+        return "wrong_key"
+    e = obj[str(appid)]
+    if not isinstance(e, dict) or e.get("success") is not True or not isinstance(e.get("data"), dict):
+        return "not_success"
+    d = e["data"]
+    if d.get("type") != "game":
+        return "not_game"
+    name = d.get("name")
+    if not isinstance(name, str) or strip(name) == "":
+        return "blank_name"
+    return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_reasons(spark, folder):
+    df, rows = _raw(spark, folder)
+    want = [(a, f, ref_reason(a, b)) for a, f, b in rows if ref_reason(a, b) is not None]
+    assert_same_rows(cat.payload_quarantine(df), want)
