@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gamemart import schemas
 from gamemart.operators.ranking import with_position
 from gamemart.operators.sales import SALE_COLUMNS, earliest_copies
+from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.plans import catalogue as cat
 from gamemart.plans.integrity import IntegrityError, require_dimensions, require_no_violations, sales_totals
 from gamemart.session import work_folder
@@ -199,12 +200,20 @@ def ingest_by_day(wh: Warehouse, app_details_raw: DataFrame, review_summaries_ra
 
 # ---------------------------------------------------------------- sales fact
 
-def sale_rejection(games: DataFrame, platforms: DataFrame, countries: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add `reason`: the first constraint a sale breaks, NULL when it is accepted."""
+def sale_rejection(games: DataFrame, platforms: DataFrame, countries: DataFrame, sales: DataFrame,
+                   hot: list | None = None) -> DataFrame:
+    """Add `reason`: the first constraint a sale breaks, NULL when it is accepted.
+
+    `hot` lists game ids holding a large share of the sales; their rows are spread over several
+    tasks in the game lookup.
+    """
     g = games.select("game_id").distinct().withColumn("_game", F.lit(True))
     p = F.broadcast(platforms.select("platform_id").distinct().withColumn("_platform", F.lit(True)))
     c = F.broadcast(countries.select("country_id").distinct().withColumn("_country", F.lit(True)))
-    flagged = sales.join(g, "game_id", "left").join(p, "platform_id", "left").join(c, "country_id", "left")
+    flagged = (
+        split_hot_join(sales, g, "game_id", "left", hot or [], salt_source="sale_id")
+        .join(p, "platform_id", "left").join(c, "country_id", "left")
+    )
     reason = (
         F.when(F.col("_game").isNull(), "unknown_game")
         .when(F.col("_platform").isNull(), "unknown_platform")
@@ -218,7 +227,8 @@ def sale_rejection(games: DataFrame, platforms: DataFrame, countries: DataFrame,
 
 def sales_quarantine(db: StarTables) -> DataFrame:
     """Each rejected sale (judged on its earliest-loaded copy) with the first constraint it breaks."""
-    judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales))
+    hot = hot_keys(db.sales.select("game_id"), "game_id")
+    judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales), hot)
     return judged.where(F.col("reason").isNotNull()).select("sale_id", "reason")
 
 
@@ -231,7 +241,8 @@ def reload_sales_fact(db: StarTables, wh: Warehouse) -> DataFrame:
     quarantine, in one commit.
     """
     require_dimensions(db)
-    judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales))
+    hot = hot_keys(db.sales.select("game_id"), "game_id")
+    judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales), hot)
     stage = f"{wh.root}/_staging/v={wh.version() + 1:08d}/judged"
     judged.write.mode("overwrite").parquet(stage)
     judged = wh.spark.read.parquet(stage)

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from gamemart.functions.money import REVENUE_SUM, ratio_half_up, sum_revenue, sum_units
 from gamemart.operators.ranking import with_rank
 from gamemart.operators.sales import distinct_sales, month_start, quarter_start
+from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.sources.tables import StarTables, load_star
 
 
@@ -271,10 +272,12 @@ def executive_sale_rows(db: StarTables) -> DataFrame:
     games = db.games.select("game_id", F.col("title").alias("game_title"), "publisher_id", "is_indie", "positive_review_pct")
     pubs = db.publishers.select("publisher_id", F.col("name").alias("publisher"))
     countries = F.broadcast(db.countries.select("country_id", F.col("name").alias("country")))
+    # The only join at sale grain with a growing dimension: rows of games holding a large share of
+    # the feed are spread over several tasks instead of one.
+    hot = hot_keys(db.sales.select("game_id"), "game_id")
+    located = s.join(_platform_names(db), "platform_id").join(countries, "country_id")
     return (
-        s.join(_platform_names(db), "platform_id")
-        .join(countries, "country_id")
-        .join(games.join(pubs, "publisher_id"), "game_id")
+        split_hot_join(located, games.join(pubs, "publisher_id"), "game_id", "inner", hot, salt_source="sale_id")
         .select(
             month_start("sale_date").alias("month"), "platform", "country", "game_title", "publisher",
             "is_indie", "positive_review_pct", "units_sold", "revenue_usd",
