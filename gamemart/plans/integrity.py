@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamemart.operators.sales import distinct_sales
+from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.session import work_folder
 from gamemart.sources.tables import StarTables, load_star
 
@@ -139,7 +140,13 @@ def orphan_foreign_keys(db: StarTables) -> DataFrame:
     for child, column, parent in FOREIGN_KEYS:
         parent_keys = tables[parent].select(F.col(FIRST_COLUMN[parent]).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         rows = tables[child].where(F.col(column).isNotNull())
-        orphans = rows.join(parent_keys, rows[column] == parent_keys["_k"], "left_anti")
+        if child == "game_sales" and parent == "games":
+            # Sale rows per game are skewed: spread the rows of hot games over several tasks.
+            keys = parent_keys.withColumnRenamed("_k", column)
+            orphans = split_hot_join(rows, keys, column, "left_anti", hot_keys(rows.select(column), column),
+                                     salt_source="sale_id")
+        else:
+            orphans = rows.join(parent_keys, rows[column] == parent_keys["_k"], "left_anti")
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
             row_id(child).alias("row_id"), F.col(column).cast("bigint").alias("missing_id"),

@@ -20,6 +20,7 @@ from gamemart.functions.calendar import (
 )
 from gamemart.functions.money import REVENUE_SUM, sum_revenue, sum_units
 from gamemart.operators.sales import SALE_COLUMNS, distinct_sales, month_start
+from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.sources.tables import StarTables, load_star
 
 
@@ -49,6 +50,10 @@ def slice_sales(db: StarTables, filters: SalesFilter | None = None) -> StarTable
     if filters is None or filters.is_empty():
         return db
     sales = db.sales
+    hot: list | None = None
+    if filters.publishers is not None or filters.genres is not None:
+        # Game filters join the feed on game_id; rows of games with a large share are spread out.
+        hot = hot_keys(db.sales.select("game_id"), "game_id")
     if filters.date_from is not None:
         sales = sales.where(F.col("sale_date") >= F.lit(filters.date_from))
     if filters.date_to is not None:
@@ -62,12 +67,12 @@ def slice_sales(db: StarTables, filters: SalesFilter | None = None) -> StarTable
     if filters.publishers is not None:
         pubs = db.publishers.where(F.col("name").isin(list(filters.publishers))).select("publisher_id")
         games = db.games.join(F.broadcast(pubs), "publisher_id", "left_semi").select("game_id")
-        sales = sales.join(games, "game_id", "left_semi")
+        sales = split_hot_join(sales, games, "game_id", "left_semi", hot, salt_source="sale_id")
     if filters.genres is not None:
         genre_ids = db.genres.where(F.col("name").isin(list(filters.genres))).select("genre_id")
         linked = db.game_genres.join(F.broadcast(genre_ids), "genre_id", "left_semi").select("game_id").distinct()
         known = linked.join(db.games.select("game_id"), "game_id", "left_semi")
-        sales = sales.join(known, "game_id", "left_semi")
+        sales = split_hot_join(sales, known, "game_id", "left_semi", hot, salt_source="sale_id")
     return db.with_tables(sales=sales)
 
 
