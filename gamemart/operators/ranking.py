@@ -100,6 +100,10 @@ def with_rank(
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "inner").drop("_v")
 
 
+# Inputs proven to hold at most this many rows are numbered in one bucket (one window task).
+SMALL_INPUT_ROWS = 50_000
+
+
 def with_position(
     df: DataFrame,
     order: list[str],
@@ -107,15 +111,21 @@ def with_position(
     start: int | Column = 1,
     position_col: str = "position",
     partitions: int | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Add a dense 1..n position (plus `start` - 1) following `order` ascending, NULLs first.
 
     The order columns must be unique per row. Buckets follow the first order column; rows with
-    equal first values share a bucket and are ordered by the remaining columns inside it.
+    equal first values share a bucket and are ordered by the remaining columns inside it. When
+    the caller proves the input holds at most `SMALL_INPUT_ROWS` rows (`size_bound`), the
+    quantile pass is skipped and all rows form one bucket.
     """
     n = _partitions(df, partitions)
     start_col = start if isinstance(start, Column) else F.lit(start)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    bucket = _quantile_bucket(df, order[0], True, False, n * 4)
+    if size_bound is not None and size_bound <= SMALL_INPUT_ROWS:
+        bucket = F.lit(0)
+    else:
+        bucket = _quantile_bucket(df, order[0], True, False, n * 4)
     placed = _prefix_counts(df.withColumn("_one", F.lit(1)), ordered, "_one", bucket, n)
     return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_one", "_before")

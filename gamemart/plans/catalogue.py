@@ -227,7 +227,8 @@ def _max_id(dim: DataFrame, id_col: str) -> DataFrame:
     return dim.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_max_id"))
 
 
-def upsert_names(dim: DataFrame, id_col: str, incoming: DataFrame, order: list[str]) -> DataFrame:
+def upsert_names(dim: DataFrame, id_col: str, incoming: DataFrame, order: list[str],
+                 size_bound: int | None = None) -> DataFrame:
     """Get-or-create by exact name: the whole dimension after adding unseen names.
 
     `incoming` has a `name` column and the `order` columns; each new name is numbered after the
@@ -236,7 +237,8 @@ def upsert_names(dim: DataFrame, id_col: str, incoming: DataFrame, order: list[s
     """
     first = incoming.groupBy("name").agg(F.min(F.struct(*order)).alias("_first"))
     fresh = first.join(dim.select("name"), "name", "left_anti").select("name", *[F.col(f"_first.{c}").alias(c) for c in order])
-    numbered = with_position(fresh, [*order, "name"], position_col="_pos").crossJoin(F.broadcast(_max_id(dim, id_col)))
+    numbered = with_position(fresh, [*order, "name"], position_col="_pos", size_bound=size_bound).crossJoin(
+        F.broadcast(_max_id(dim, id_col)))
     added = numbered.select((F.col("_max_id") + F.col("_pos")).alias(id_col), "name")
     for field in dim.schema.fields:
         if field.name not in (id_col, "name"):
@@ -256,24 +258,32 @@ class CatalogueLoad:
     loaded: DataFrame
 
 
-def plan_catalogue_load(
-    db: StarTables,
-    incoming: DataFrame,
-    load_time: dt.datetime,
-    order: list[str] | None = None,
-) -> CatalogueLoad:
-    """Resolve and number a batch of incoming games against the current tables.
+def plan_dimensions(
+    db: StarTables, incoming: DataFrame, order: list[str] | None = None,
+    size_bound: int | None = None, genre_bound: int | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Publishers, developers and genres after get-or-create of the incoming games' names.
 
-    `incoming` is `incoming_games(...)` output; `order` is the load order (default ascending
-    app id). Nothing is written here.
+    `size_bound` and `genre_bound`, when known, bound the incoming rows and their genre entries.
     """
     order = order or ["appid"]
-    publishers = upsert_names(db.publishers, "publisher_id", incoming.select(F.col("publisher").alias("name"), *order), order)
-    developers = upsert_names(db.developers, "developer_id", incoming.select(F.col("developer").alias("name"), *order), order)
+    publishers = upsert_names(db.publishers, "publisher_id", incoming.select(F.col("publisher").alias("name"), *order),
+                              order, size_bound)
+    developers = upsert_names(db.developers, "developer_id", incoming.select(F.col("developer").alias("name"), *order),
+                              order, size_bound)
     genre_names = incoming.select(F.explode("genres").alias("name"), *order)
-    genres = upsert_names(db.genres, "genre_id", genre_names, order)
+    genres = upsert_names(db.genres, "genre_id", genre_names, order, genre_bound)
+    return publishers, developers, genres
 
-    numbered = with_position(incoming, order, position_col="_pos").crossJoin(F.broadcast(_max_id(db.games, "game_id")))
+
+def plan_games(
+    db: StarTables, incoming: DataFrame, publishers: DataFrame, developers: DataFrame, genres: DataFrame,
+    load_time: dt.datetime, order: list[str] | None = None, size_bound: int | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New game rows, their new bridge rows and the per-game view, against the given dimensions."""
+    order = order or ["appid"]
+    numbered = with_position(incoming, order, position_col="_pos", size_bound=size_bound).crossJoin(
+        F.broadcast(_max_id(db.games, "game_id")))
     pubs = publishers.select(F.col("name").alias("publisher"), "publisher_id")
     devs = developers.select(F.col("name").alias("developer"), "developer_id")
     resolved = (
@@ -297,6 +307,22 @@ def plan_catalogue_load(
         "game_id", F.col("appid").alias("steam_appid"), "title", "publisher", "developer", "genres", "is_indie",
         "base_price_usd", "release_date", "positive_review_pct", *[c for c in order if c != "appid"],
     )
+    return games_added, links, loaded
+
+
+def plan_catalogue_load(
+    db: StarTables,
+    incoming: DataFrame,
+    load_time: dt.datetime,
+    order: list[str] | None = None,
+) -> CatalogueLoad:
+    """Resolve and number a batch of incoming games against the current tables.
+
+    `incoming` is `incoming_games(...)` output; `order` is the load order (default ascending
+    app id). Nothing is written here.
+    """
+    publishers, developers, genres = plan_dimensions(db, incoming, order)
+    games_added, links, loaded = plan_games(db, incoming, publishers, developers, genres, load_time, order)
     return CatalogueLoad(publishers, developers, genres, games_added, links, loaded)
 
 
