@@ -29,3 +29,15 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, fn, sql):
     base = sf_dir(folder)
     assert_same_rows(fn(load_star(spark, base)), duck_for(base).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_parsing_matches_reference_sql(spark, folder):
+    from gamemart.plans import catalogue, catalogue_sql
+    from gamemart.sources.tables import read_table
+
+    base = sf_dir(folder)
+    raw = read_table(spark, base, "review_summaries_raw")
+    con = duck_for(base)
+    assert_same_rows(catalogue.parse_review_summaries(raw), con.execute(catalogue_sql.REVIEW_SUMMARY_PARSE_SQL).fetchall())
+    assert_same_rows(catalogue.review_scores(raw), con.execute(catalogue_sql.REVIEW_SCORE_SQL).fetchall())
