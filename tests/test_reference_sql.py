@@ -41,3 +41,34 @@ def test_review_parsing_matches_reference_sql(spark, folder):
     con = duck_for(base)
     assert_same_rows(catalogue.parse_review_summaries(raw), con.execute(catalogue_sql.REVIEW_SUMMARY_PARSE_SQL).fetchall())
     assert_same_rows(catalogue.review_scores(raw), con.execute(catalogue_sql.REVIEW_SCORE_SQL).fetchall())
+
+
+APP_CASES = [
+    ("app_details_parse", lambda c, raw, games: c.parse_app_details(raw), "APP_DETAILS_PARSE_SQL"),
+    ("valid_game_records", lambda c, raw, games: c.valid_game_records(raw), "VALID_GAME_RECORDS_SQL"),
+    ("earliest_valid_response", lambda c, raw, games: c.earliest_valid_response(raw), "EARLIEST_VALID_RESPONSE_SQL"),
+    ("new_apps_only", lambda c, raw, games: c.new_apps_only(c.winning_responses(raw), games).select("appid"),
+     "NEW_APPS_ONLY_SQL"),
+    ("primary_parties", lambda c, raw, games: c.app_fields(c.winning_responses(raw)).select("appid", "publisher", "developer"),
+     "PRIMARY_PARTIES_SQL"),
+    ("genre_flags", lambda c, raw, games: c.app_fields(c.winning_responses(raw)).select("appid", "genres", "is_indie"),
+     "GENRE_FLAGS_SQL"),
+    ("base_price_extract", lambda c, raw, games: c.app_fields(c.winning_responses(raw)).select("appid", "base_price_usd"),
+     "BASE_PRICE_EXTRACT_SQL"),
+    ("release_date_parse", lambda c, raw, games: c.app_fields(c.winning_responses(raw)).select("appid", "release_date"),
+     "RELEASE_DATE_PARSE_SQL"),
+    ("payload_quarantine", lambda c, raw, games: c.payload_quarantine(raw), "PAYLOAD_QUARANTINE_SQL"),
+    ("ingest_summary", lambda c, raw, games: c.ingest_summary(raw, c.new_apps_only(c.winning_responses(raw), games)),
+     "INGEST_SUMMARY_SQL"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,fn,sql", APP_CASES, ids=[c[0] for c in APP_CASES])
+def test_app_details_match_reference_sql(spark, folder, name, fn, sql):
+    from gamemart.plans import catalogue, catalogue_sql
+    from gamemart.sources.tables import read_table
+
+    base = sf_dir(folder)
+    got = fn(catalogue, read_table(spark, base, "app_details_raw"), read_table(spark, base, "games"))
+    assert_same_rows(got, duck_for(base).execute(getattr(catalogue_sql, sql)).fetchall())
