@@ -6,7 +6,6 @@ genre chart reads the un-filtered genre view, as the dashboard's relationships d
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

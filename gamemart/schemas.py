@@ -75,16 +75,6 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "review_summaries_raw": LANDED,
 }
 
-# Maximum text lengths in characters, as declared for the warehouse columns.
-MAX_LENGTHS: dict[str, dict[str, int]] = {
-    "publishers": {"name": 150, "country": 100},
-    "developers": {"name": 150, "country": 100},
-    "genres": {"name": 100},
-    "platforms": {"name": 100, "company": 100},
-    "countries": {"name": 100, "iso_code": 2, "region": 50},
-    "games": {"title": 255},
-}
-
 TABLE_COMMENTS: dict[str, str] = {
     "publishers": "Game publishers, one row per exact name",
     "developers": "Game developers, one row per exact name",
