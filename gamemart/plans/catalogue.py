@@ -19,6 +19,7 @@ from gamemart import schemas
 from gamemart.functions.dates import parse_release_date
 from gamemart.functions.text import is_blank, strip_unicode
 from gamemart.operators.ranking import with_position
+from gamemart.session import work_folder
 from gamemart.sources.tables import StarTables, load_star, read_table
 
 UNKNOWN = "Unknown"
@@ -387,7 +388,10 @@ def run_review_score(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return payload_quarantine(read_table(spark, base, "app_details_raw"))
+    """Write the unusable landed responses with their reasons to a quarantine table and return it."""
+    out = work_folder(spark, "payload_quarantine")
+    payload_quarantine(read_table(spark, base, "app_details_raw")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def run_ingest_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -116,8 +116,10 @@ def ingest_catalogue(
     if wh.stage(facts, on_written=on_written) != version:
         raise RuntimeError("another writer committed to the warehouse during the load")
     require_no_violations(_load_violations(db, wh, version), "catalogue load")
+    apps = app_details_raw.select("appid").distinct().count()
     wh.publish(version, {t: m for t, (m, _) in {**dims, **facts}.items()},
-               {"load": "catalogue", "load_time": load_time.isoformat(), **(info or {})})
+               {"load": "catalogue", "load_time": load_time.isoformat(), "inserted": str(sizes.n),
+                "skipped": str(apps - sizes.n), **(info or {})})
     staged_games = wh.staged("games", version).select("game_id", "steam_appid")
     return (
         staged_games.join(incoming.withColumnRenamed("appid", "steam_appid"), "steam_appid")
