@@ -155,6 +155,14 @@ class Warehouse:
         self.publish(version, {t: m for t, (m, _) in changes.items()}, info)
         return version
 
+    def compact(self, table: str, schema: T.StructType | None = None, partition_by: list[str] | None = None) -> int:
+        """Rewrite a table's current rows as one new version, so reads list one folder instead of
+        one per load. The new folder is separate from the ones read; older folders stay on disk
+        and are no longer named by the log."""
+        rows = self.read(table, schema=schema)
+        return self.commit({table: ("replace", rows)}, {"load": "compact"},
+                           partition_by={table: partition_by} if partition_by else None)
+
     @classmethod
     def empty(cls, spark: SparkSession, root: str) -> "Warehouse":
         """A new warehouse at a folder that does not exist yet: version 0, no tables."""

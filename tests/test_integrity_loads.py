@@ -160,3 +160,14 @@ def test_seed_and_create(spark):
                                               "units_sold", "revenue_usd"]
     assert not any(r.nullable for r in sales)
     assert spark.table("gamemart_test.games").count() == 0
+
+
+def test_compaction_keeps_rows_and_reads_one_version(spark):
+    wh = Warehouse.empty(spark, _fresh("compact"))
+    for i in range(3):
+        wh.commit({"genres": ("append", spark.createDataFrame([(i, f"g{i}")], "genre_id bigint, name string"))})
+    before = sorted(map(tuple, wh.read("genres").collect()))
+    assert len(wh.paths("genres")) == 3
+    wh.compact("genres")
+    assert len(wh.paths("genres")) == 1
+    assert sorted(map(tuple, wh.read("genres").collect())) == before == [(0, "g0"), (1, "g1"), (2, "g2")]
