@@ -66,18 +66,29 @@ def _schema_of(table: str):
 
 # ---------------------------------------------------------------- de-duplication
 
-def dedup_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
+def _compact_now(wh: Warehouse, table: str, every: int) -> None:
+    """Rewrite an append-only stream table as one version once it spans `every` versions."""
+    if every and len(wh.paths(table)) >= every:
+        wh.compact(table, schema=_schema_of(table), partition_by=["sale_month"])
+
+
+def dedup_batch(wh: Warehouse, batch: DataFrame, epoch: int, compact_every: int = 100) -> None:
     """Append the batch's first copies of sales not yet in the clean table."""
     if _done(wh, epoch):
         return
     new = _unseen(wh, "clean_sales", first_copies(batch))
     wh.commit({"clean_sales": ("append", new)}, {"epoch": str(epoch)}, partition_by={"clean_sales": ["sale_month"]})
+    _compact_now(wh, "clean_sales", compact_every)
+
 
+def stream_dedup(spark: SparkSession, source: str, root: str, max_files: int = 1, compact_every: int = 100) -> DataFrame:
+    """Run the de-duplicating stream from `source` into the warehouse at `root`; returns the clean table.
 
-def stream_dedup(spark: SparkSession, source: str, root: str, max_files: int = 1) -> DataFrame:
-    """Run the de-duplicating stream from `source` into the warehouse at `root`; returns the clean table."""
+    The clean table is compacted into one version whenever it spans `compact_every` versions.
+    """
     wh = Warehouse(spark, root) if _exists(spark, root) else Warehouse.empty(spark, root)
-    run_stream(spark, source, f"{root}/_checkpoint/dedup", lambda df, e: dedup_batch(wh, df, e), max_files)
+    run_stream(spark, source, f"{root}/_checkpoint/dedup", lambda df, e: dedup_batch(wh, df, e, compact_every),
+               max_files)
     return wh.read("clean_sales", schema=CLEAN_SCHEMA).select("sale_id", *SALE_COLUMNS, "loaded_at")
 
 
@@ -88,7 +99,8 @@ def late_cutoff(sale_date: F.Column, lateness_days: int) -> F.Column:
     return F.date_add(F.add_months(F.trunc(sale_date, "month"), 1), lateness_days)
 
 
-def totals_batch(wh: Warehouse, batch: DataFrame, epoch: int, lateness_days: int = 45) -> None:
+def totals_batch(wh: Warehouse, batch: DataFrame, epoch: int, lateness_days: int = 45,
+                 compact_every: int = 100) -> None:
     """Add the batch's new sales to the platform-month totals; late sales only count as late."""
     if _done(wh, epoch):
         return
@@ -122,6 +134,7 @@ def totals_batch(wh: Warehouse, batch: DataFrame, epoch: int, lateness_days: int
         {"epoch": str(epoch)},
         partition_by={"seen_sales": ["sale_month"]},
     )
+    _compact_now(wh, "seen_sales", compact_every)
 
 
 def _totals_schema():
@@ -131,12 +144,12 @@ def _totals_schema():
 
 
 def stream_monthly_platform(spark: SparkSession, source: str, root: str, lateness_days: int = 45,
-                            max_files: int = 1) -> DataFrame:
+                            max_files: int = 1, compact_every: int = 100) -> DataFrame:
     """Run the totals stream from `source`; returns per platform and sale month the timely units
     and revenue and the number of late sales."""
     wh = Warehouse(spark, root) if _exists(spark, root) else Warehouse.empty(spark, root)
     run_stream(spark, source, f"{root}/_checkpoint/totals",
-               lambda df, e: totals_batch(wh, df, e, lateness_days), max_files)
+               lambda df, e: totals_batch(wh, df, e, lateness_days, compact_every), max_files)
     return wh.read("platform_month_totals", schema=_totals_schema()).drop("_timely")
 
 

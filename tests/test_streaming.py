@@ -123,3 +123,13 @@ def test_payload_stream_restart(spark):
     loaded = payload_stream.loaded_games(restarted, read_table(spark, base, "games"))
     batch_wh = Warehouse.from_delivered(spark, base, tempfile.mkdtemp(prefix="gamemart-pb-") + "/wh")
     assert loaded.count() == loads.ingest_catalogue(batch_wh, raw, reviews, when).count()
+
+
+def test_streams_compact_state_without_changing_results(spark):
+    feed = read_table(spark, sf_dir("sf0.01"), "game_sales")
+    source = _landing(spark, feed, 4)
+    root = tempfile.mkdtemp(prefix="gamemart-compact-") + "/wh"
+    clean = sales_stream.stream_dedup(spark, source, root, compact_every=2)
+    assert len(Warehouse(spark, root).paths("clean_sales")) < 4
+    assert clean.count() == feed.select("sale_id").distinct().count()
+    assert clean.exceptAll(earliest_copies(feed).select(*clean.columns)).count() == 0
