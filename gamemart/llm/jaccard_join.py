@@ -130,11 +130,11 @@ def _shared(postings: DataFrame) -> DataFrame:
 def _possible(a: str, b: str, percent: int) -> Column:
     """Length and positional filters for two rows of one shingle: can the sets still reach the similarity?
 
-    Sharing shingle number i of one set and j of the other, the sets have at most min(i, j) shared
-    shingles before it, and min(|x| - i, |y| - j) from it on.
+    Before their first shared shingle, number i of one set and j of the other, the sets share nothing,
+    and from it on at most min(|x| - i, |y| - j). Later shared shingles pass only if the first one does.
     """
     n1, n2, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-    most = F.least(i, j) + F.least(n1 - i, n2 - j)
+    most = F.least(n1 - i, n2 - j)
     return (100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)) & ((100 + percent) * most >= percent * (n1 + n2))
 
 
