@@ -4,7 +4,7 @@
 2. Shingles are ordered rare first, by counts over all texts. Two sets with Jaccard similarity t
    share a shingle among the first |x| - ceil(t |x|) + 1 of each, so only those prefixes are joined.
 3. Length, positional and suffix filters drop pairs that can't reach t. The suffix filter compares
-   how many shingles each set has in 64 fixed hash ranges: the differences bound the overlap.
+   how many shingles each set has in ranges of the hash: the smaller counts bound the overlap.
 4. Each remaining pair is verified once, on whole sets.
 
 Large groups of near copies share many prefix shingles. Pairs are therefore compared in two passes.
@@ -28,7 +28,7 @@ from gamemart.llm.components import connected_components
 from gamemart.llm.shingles import U64, mix, shingle_set
 from gamemart.llm.tables import read_corpus_table, stage
 
-RANGES = 64  # hash ranges of the suffix filter
+PER_RANGE = 4  # mean shingles in a hash range of the suffix filter
 COUNTERS = 1 << 20  # shared counters for shingle frequencies; they only steer the order
 CHUNK = 1 << 14
 ROWS_PER_SALT = 2000
@@ -44,6 +44,12 @@ def _class(items: np.ndarray) -> int | None:
     return int(mix(mix(items + U64(7)).sum(dtype=U64, keepdims=True)).view(np.int64)[0]) if len(items) else None
 
 
+def _range_counts(items: np.ndarray) -> np.ndarray:
+    """How many shingles lie in each of 2**k equal hash ranges; k grows with the set."""
+    bits = max(4, (len(items) // PER_RANGE).bit_length())
+    return np.bincount((items >> U64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u2")
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document its set's size, class and range counts; per task also the shingle counters in chunks."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +60,7 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                 np.add.at(counters, (items & U64(COUNTERS - 1)).astype(np.int64), 1)
                 n.append(len(items))
                 labels.append(_class(items))
-                ranges.append(np.bincount((items >> U64(58)).astype(np.int64), minlength=RANGES).astype("<i4").tobytes())
+                ranges.append(_range_counts(items).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(labels, pa.int64()), pa.array(ranges, pa.binary()), pa.nulls(len(n), pa.int64())], FIELDS)
         chunks = [i for i in range(0, COUNTERS, CHUNK) if counters[i:i + CHUNK].any()]
@@ -140,13 +146,14 @@ def _possible(a: str, b: str, percent: int) -> Column:
 
 def _suffix_filter(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose counts per hash range already differ too much."""
-    @F.pandas_udf("boolean")  # over 256 bytes for either side
+    @F.pandas_udf("boolean")
     def close(x: pd.Series, y: pd.Series) -> pd.Series:
-        if not len(x):
-            return pd.Series([], dtype=bool)
-        one, two = (np.frombuffer(b"".join(s), dtype="<i4").reshape(-1, RANGES) for s in (x, y))
-        most, total = np.minimum(one, two).sum(axis=1), one.sum(axis=1) + two.sum(axis=1)
-        return pd.Series((100 + percent) * most >= percent * total)
+        out = []
+        for pair in zip(x, y):
+            few, many = sorted((np.frombuffer(c, dtype="<u2").astype(np.int64) for c in pair), key=len)
+            most = np.minimum(few, many.reshape(len(few), -1).sum(axis=1)).sum()
+            out.append((100 + percent) * most >= percent * (few.sum() + many.sum()))
+        return pd.Series(out, dtype=bool)
 
     side = lambda c: classes.select(F.col("class").alias(c), F.col("ranges").alias(f"ranges_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(close("ranges_a", "ranges_b")).select("a", "b")
