@@ -8,9 +8,9 @@
 4. Each remaining pair is verified once, on whole sets.
 
 Large groups of near copies share many prefix shingles. Pairs are therefore compared in two passes.
-First each class that holds a shingle is compared with the smallest class that holds it. Then only
-pairs that the links found so far don't connect are compared, which leaves no link between
-different components out and never lists all pairs of a group.
+First each class that holds a shingle is compared with up to 8 pivots, classes that hold it too. Then
+only pairs that the links found so far don't connect are compared, which leaves no link between
+different components out and doesn't list all pairs of a group.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ PER_RANGE = 4  # mean shingles in a hash range of the suffix filter
 COUNTERS = 1 << 20  # shared counters for shingle frequencies; they only steer the order
 CHUNK = 1 << 14
 ROWS_PER_SALT = 2000
+PIVOTS = 8
 FIELDS = ["doc_id", "n", "class", "ranges", "chunk"]
 
 
@@ -121,25 +122,27 @@ def _posting_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """The rows of shingles that several classes hold, with the row of the smallest class as `least`.
+    """The rows of shingles that several classes hold, with some of those classes' rows as `pivots`.
 
     Most shingles occur once; a window drops them after the only shuffle of all postings. Rows of
-    salted shingles stay until the second step, which joins a map-side combined minimum.
+    salted shingles stay until the second step, which joins map-side combined minimums.
     """
     group = Window.partitionBy("shingle", "salt")
     several = postings.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"), F.max("salt").over(group).alias("salted"))
     rows = stage(several.where("low != high or salted > 0").select("shingle", "class", "n", "place").distinct(), "jaccard_postings")
-    least = rows.groupBy("shingle").agg(F.min(F.struct("class", "n", "place")).alias("least"), F.max("class").alias("high")).where("least.class != high")
-    return rows.join(least.drop("high"), "shingle")
+    ends = rows.groupBy("shingle", F.pmod(F.xxhash64("class"), F.lit(PIVOTS)).alias("part")).agg(
+        F.min(F.struct("class", "n", "place")).alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
+    pivots = ends.groupBy("shingle").agg(F.collect_list("pivot").alias("pivots"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return rows.join(pivots.where("low != high").select("shingle", "pivots"), "shingle")
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
+def _possible(a: Column, b: Column, percent: int) -> Column:
     """Length and positional filters for two rows of one shingle: can the sets still reach the similarity?
 
     Before their first shared shingle, number i of one set and j of the other, the sets share nothing,
     and from it on at most min(|x| - i, |y| - j). Later shared shingles pass only if the first one does.
     """
-    n1, n2, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
+    n1, n2, i, j = a["n"], b["n"], a["place"], b["place"]
     most = F.least(n1 - i, n2 - j)
     return (100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)) & ((100 + percent) * most >= percent * (n1 + n2))
 
@@ -200,24 +203,25 @@ XX    """
         F.min("doc_id").alias("doc_id"), F.min_by("ranges", F.coalesce("doc_id", F.lit(0))).alias("ranges")), "jaccard_classes")
     rows = stage(_shared(_prefixes(docs, _frequencies(signatures), size, percent)), "jaccard_shared")
 
-    # pass 1: every class against the smallest class with the same shingle
-    row, least = F.struct("class", "n", "place"), F.col("least")
-    stars = rows.where(F.col("class") != least["class"]).select(row.alias("x"), least.alias("y"))
-    near = stars.where(_possible("x", "y", percent)).select(F.col("y.class").alias("a"), F.col("x.class").alias("b"))
+    # pass 1: every class against the pivots of each of its shingles
+    row = F.struct("class", "n", "place")
+    tries = F.filter("pivots", lambda pivot: (pivot["class"] != F.col("class")) & _possible(row, pivot, percent))
+    stars = rows.select("class", F.explode(tries["class"]).alias("pivot"))
+    near = stars.select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b"))
     links = _verify(near, classes, docs, size, percent)
     groups = connected_components(links)
 
     # pass 2: pairs of classes that share a shingle but aren't connected yet
     grouped = rows.join(groups, rows["class"] == groups["node"], "left").select(
-        "shingle", "class", "n", "place", "least", F.coalesce("component", "class").alias("component"))
+        "shingle", "class", "n", "place", F.array_contains(F.col("pivots.class"), F.col("class")).alias("is_pivot"), F.coalesce("component", "class").alias("component"))
     counts = grouped.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
     main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
     open_rows = stage(grouped.join(main.where("groups > 1"), "shingle"), "jaccard_open")
-    strays = open_rows.where("component != main").select("shingle", "component", row.alias("x"), least["class"].alias("tried"))
-    others = open_rows.select("shingle", F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"), row.alias("y"))
+    strays = open_rows.where("component != main and not is_pivot").select("shingle", "component", row.alias("x"))
+    others = open_rows.where("not is_pivot").select("shingle", F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"), row.alias("y"))
     apart = strays.join(others, "shingle").where(
         (F.col("component") != F.col("other")) & (F.col("in_main") | (F.col("x.class") < F.col("y.class")))
-        & (F.col("x.class") != F.col("tried")) & (F.col("y.class") != F.col("tried")) & _possible("x", "y", percent))
+        & _possible(F.col("x"), F.col("y"), percent))
     more = _verify(apart.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")), classes, docs, size, percent)
 
     final = connected_components(links.unionByName(more))
