@@ -48,6 +48,33 @@ with recursive step as (
 select word, place, token from step where not open
 """
 
+# The pairs of the lowest rank never overlap a later, lower one, so a pass may contract all of them:
+# a word of many thousand letters then takes as many passes as it uses ranks, not letters. Where such
+# pairs overlap (a run of one token), every second one joins, from the left.
+ENCODE_LONG = """
+with recursive step as (
+    select 0 as pass, word, place, token, true as open from start
+    union all
+    (with pairs as (
+        select pass, word, place, token, lead(token) over w as next_token
+        from step where open window w as (partition by word order by place)
+    ), ranked as (
+        select p.pass, p.word, p.place, p.token, m.token as merged, min(m.token) over (partition by p.word) as lowest
+        from pairs p left join merges m on m.first = p.token and m.second = p.next_token
+    ), runs as (
+        select *, coalesce(merged = lowest, false) as hit, max(case when merged = lowest then null else place end) over (partition by word order by place) as before
+        from ranked
+    ), numbered as (
+        select *, hit and row_number() over (partition by word, before order by place) % 2 = cast(before is null as int) as joins from runs
+    ), kept as (
+        select *, coalesce(lag(joins) over (partition by word order by place), false) as gone from numbered
+    )
+    select pass + 1, word, place, case when joins then merged else token end, lowest is not null from kept where not gone)
+)
+select word, place, token from step where not open
+"""
+LONG_WORD = 64  # bytes
+
 
 class WordCoder:
     """Encodes and decodes distinct words; `ranks` are the lines of a rank file."""
@@ -86,8 +113,11 @@ class WordCoder:
         self._table("letters", {"word": pa.array(np.repeat(np.arange(len(words)), lengths), pa.int32()), "place": pa.array(places, pa.int64()), "token": pa.array(self.bytes[raw])})
         # a word that is a token itself needs no merging
         self.db.execute("create or replace table whole as select w.word, 0::bigint as place, v.token from words w join vocabulary v using (piece)")
-        self.db.execute("create or replace table start as select * from letters where word not in (select word from whole)")
-        self.db.execute(f"create or replace table tokens as {ENCODE} union all select * from whole")
+        self.db.execute("create or replace table tokens as select * from whole")
+        for query, size in ((ENCODE, "<="), (ENCODE_LONG, ">")):
+            self.db.execute(f"""create or replace table start as select l.* from letters l join words w using (word)
+                where octet_length(w.piece) {size} {LONG_WORD} and l.word not in (select word from whole)""")
+            self.db.execute(f"insert into tokens {query}")
         rows = self.db.execute("""
             select string_agg(t.token::varchar, ' ' order by t.place) as ids, count(*) as n, list(v.piece order by t.place) as pieces
             from tokens t join vocabulary v using (token) group by t.word order by t.word
