@@ -1,27 +1,19 @@
 """Exact whole-table ranks and positions without a single-partition window.
 
-A window with no PARTITION BY sorts every row in one task. These operators instead split the
-rows into buckets that follow the sort order, rank rows inside each bucket, and add the total
-weight of all earlier buckets, taken from a table with one row per bucket.
-
-For numeric keys the bucket bounds are approximate quantiles of the key, so buckets hold
-similar numbers of rows however the values are spread, and a row's bucket is a function of its
-value alone: the plan can be recomputed (after a lost executor, or for its two uses) and places
-every row in the same bucket. Other keys use a sampled range partitioning, which is
-checkpointed to the shared checkpoint folder before its two uses. Ties are collapsed before
-ranking, so a value shared by a third of all rows is one row, not one hot bucket.
+A window with no PARTITION BY sorts every row in one task. These operators instead range-partition
+the rows once along the sort order and save that placement to the shared checkpoint folder. They rank
+rows inside each partition and add the total weight of all earlier partitions, taken from a table with
+one row per partition. One method serves every size and type of key, and no row is compared with a
+list of bounds. Ties are collapsed before ranking, so a value shared by a third of all rows is one
+row, not one hot partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -35,39 +27,17 @@ def _ordered(col_name: str, ascending: bool, nulls_last: bool) -> Column:
     return c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
 
 
-def _quantile_bucket(df: DataFrame, col: str, ascending: bool, nulls_last: bool, buckets: int) -> Column | None:
-    """A bucket number that never decreases along the sort order of `col`, or None for other types.
-
-    The bounds are `buckets - 1` approximate quantiles (one pass, a small list on the driver);
-    a value's bucket counts the bounds below it.
-    """
-    if not isinstance(df.schema[col].dataType, NUMERIC):
-        return None
-    value = F.col(col).cast("double")
-    probabilities = [i / buckets for i in range(1, buckets)]
-    sample = df.select(value.alias("_v")).where(F.col("_v").isNotNull())
-    bounds = sorted(set(sample.approxQuantile("_v", probabilities, 0.5 / buckets))) if probabilities else []
-    below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < value)) if bounds else F.lit(0)
-    index = below if ascending else F.lit(len(bounds)) - below
-    null_bucket = len(bounds) + 1 if nulls_last else -1
-    return F.when(F.col(col).isNull(), F.lit(null_bucket)).otherwise(index)
-
-
-def _prefix_counts(keys: DataFrame, order: list[Column], weight: str, bucket: Column | None, partitions: int) -> DataFrame:
+def _prefix_counts(keys: DataFrame, order: list[Column], weight: str, partitions: int) -> DataFrame:
     """Add `_before`: the total weight of all rows strictly earlier in `order`.
 
-    `keys` must be unique on the order columns, and `bucket` must not decrease along `order`.
-    Without a bucket, a range partitioning stands in for it and is checkpointed, because a
-    re-sampled placement would not match between the totals and the running sums.
+    `keys` must be unique on the order columns. The placement is checkpointed, because a range
+    partitioning that is sampled anew would not match between the totals and the running sums.
     """
-    if bucket is None:
-        placed = keys.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    else:
-        placed = keys.withColumn("_part", bucket)
+    placed = keys.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("_before_here", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     totals = placed.groupBy("_part").agg(F.sum(weight).alias("_part_total"))
-    # One row per bucket, so this window is bounded by the bucket count.
+    # One row per partition, so this window is bounded by the partition count.
     offsets = totals.select(
         "_part",
         F.coalesce(
@@ -94,16 +64,11 @@ def with_rank(
     """Add SQL RANK() over the whole DataFrame ordered by `value`: equal values share the smallest rank."""
     n = _partitions(df, partitions)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    bucket = _quantile_bucket(counts, value, ascending, nulls_last, n * 4)
-    ranked = _prefix_counts(counts, [_ordered(value, ascending, nulls_last)], "_n", bucket, n)
+    ranked = _prefix_counts(counts, [_ordered(value, ascending, nulls_last)], "_n", n)
     ranks = ranked.select(F.col(value).alias("_v"), (F.col("_before") + 1).alias(rank_col))
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "inner").drop("_v")
 
 
-# Inputs proven to hold at most this many rows are numbered in one bucket (one window task).
-SMALL_INPUT_ROWS = 50_000
-
-
 def with_position(
     df: DataFrame,
     order: list[str],
@@ -111,21 +76,13 @@ def with_position(
     start: int | Column = 1,
     position_col: str = "position",
     partitions: int | None = None,
-    size_bound: int | None = None,
 ) -> DataFrame:
     """Add a dense 1..n position (plus `start` - 1) following `order` ascending, NULLs first.
 
-    The order columns must be unique per row. Buckets follow the first order column; rows with
-    equal first values share a bucket and are ordered by the remaining columns inside it. When
-    the caller proves the input holds at most `SMALL_INPUT_ROWS` rows (`size_bound`), the
-    quantile pass is skipped and all rows form one bucket.
+    The order columns must be unique per row.
     """
     n = _partitions(df, partitions)
     start_col = start if isinstance(start, Column) else F.lit(start)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    if size_bound is not None and size_bound <= SMALL_INPUT_ROWS:
-        bucket = F.lit(0)
-    else:
-        bucket = _quantile_bucket(df, order[0], True, False, n * 4)
-    placed = _prefix_counts(df.withColumn("_one", F.lit(1)), ordered, "_one", bucket, n)
+    placed = _prefix_counts(df.withColumn("_one", F.lit(1)), ordered, "_one", n)
     return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_one", "_before")

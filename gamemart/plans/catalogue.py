@@ -29,13 +29,22 @@ UNKNOWN = "Unknown"
 APP_FIELDS = ["type", "name", "publishers", "developers", "genres", "price_initial", "release_text"]
 
 
+def _object_keys(body: str) -> Column:
+    """Top-level keys of a body that is one JSON object and nothing else; NULL for any other text.
+
+    Spark's JSON functions stop after the first value; inside brackets, text after it breaks the array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(body))
+
+
 def _app_entry(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add `_keys` (top-level keys, NULL unless the body is a JSON object) and `_entry` (the
     app's own entry parsed with the declared schema)."""
     own = F.expr("get_json_object(body, concat('$.', cast(appid as string)))")
     return raw.select(
         "appid", "fetched_at", "body", *(keep or []),
-        F.json_object_keys("body").alias("_keys"),
+        _object_keys("body").alias("_keys"),
         F.from_json(own, schemas.APP_ENTRY).alias("_entry"),
     )
 
@@ -91,7 +100,7 @@ def parse_review_summaries(raw: DataFrame) -> DataFrame:
     """Review counts from bodies that are JSON objects; a missing summary or count gives 0."""
     parsed = raw.select(
         "appid", "fetched_at",
-        F.json_object_keys("body").alias("_keys"),
+        _object_keys("body").alias("_keys"),
         F.from_json("body", schemas.REVIEW_BODY).alias("_r"),
     )
     return parsed.where(F.col("_keys").isNotNull()).select(
@@ -228,8 +237,7 @@ def _max_id(dim: DataFrame, id_col: str) -> DataFrame:
     return dim.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_max_id"))
 
 
-def upsert_names(dim: DataFrame, id_col: str, incoming: DataFrame, order: list[str],
-                 size_bound: int | None = None) -> DataFrame:
+def upsert_names(dim: DataFrame, id_col: str, incoming: DataFrame, order: list[str]) -> DataFrame:
     """Get-or-create by exact name: the whole dimension after adding unseen names.
 
     `incoming` has a `name` column and the `order` columns; each new name is numbered after the
@@ -238,7 +246,7 @@ def upsert_names(dim: DataFrame, id_col: str, incoming: DataFrame, order: list[s
     """
     first = incoming.groupBy("name").agg(F.min(F.struct(*order)).alias("_first"))
     fresh = first.join(dim.select("name"), "name", "left_anti").select("name", *[F.col(f"_first.{c}").alias(c) for c in order])
-    numbered = with_position(fresh, [*order, "name"], position_col="_pos", size_bound=size_bound).crossJoin(
+    numbered = with_position(fresh, [*order, "name"], position_col="_pos").crossJoin(
         F.broadcast(_max_id(dim, id_col)))
     added = numbered.select((F.col("_max_id") + F.col("_pos")).alias(id_col), "name")
     for field in dim.schema.fields:
@@ -261,29 +269,23 @@ class CatalogueLoad:
 
 def plan_dimensions(
     db: StarTables, incoming: DataFrame, order: list[str] | None = None,
-    size_bound: int | None = None, genre_bound: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Publishers, developers and genres after get-or-create of the incoming games' names.
-
-    `size_bound` and `genre_bound`, when known, bound the incoming rows and their genre entries.
-    """
+    """Publishers, developers and genres after get-or-create of the incoming games' names."""
     order = order or ["appid"]
-    publishers = upsert_names(db.publishers, "publisher_id", incoming.select(F.col("publisher").alias("name"), *order),
-                              order, size_bound)
-    developers = upsert_names(db.developers, "developer_id", incoming.select(F.col("developer").alias("name"), *order),
-                              order, size_bound)
+    publishers = upsert_names(db.publishers, "publisher_id", incoming.select(F.col("publisher").alias("name"), *order), order)
+    developers = upsert_names(db.developers, "developer_id", incoming.select(F.col("developer").alias("name"), *order), order)
     genre_names = incoming.select(F.explode("genres").alias("name"), *order)
-    genres = upsert_names(db.genres, "genre_id", genre_names, order, genre_bound)
+    genres = upsert_names(db.genres, "genre_id", genre_names, order)
     return publishers, developers, genres
 
 
 def plan_games(
     db: StarTables, incoming: DataFrame, publishers: DataFrame, developers: DataFrame, genres: DataFrame,
-    load_time: dt.datetime, order: list[str] | None = None, size_bound: int | None = None,
+    load_time: dt.datetime, order: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New game rows, their new bridge rows and the per-game view, against the given dimensions."""
     order = order or ["appid"]
-    numbered = with_position(incoming, order, position_col="_pos", size_bound=size_bound).crossJoin(
+    numbered = with_position(incoming, order, position_col="_pos").crossJoin(
         F.broadcast(_max_id(db.games, "game_id")))
     pubs = publishers.select(F.col("name").alias("publisher"), "publisher_id")
     devs = developers.select(F.col("name").alias("developer"), "developer_id")

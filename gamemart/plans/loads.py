@@ -92,9 +92,8 @@ def ingest_catalogue(
     stage = f"{wh.root}/_staging/v={wh.version(refresh=True) + 1:08d}/incoming"
     incoming.write.mode("overwrite").parquet(stage)
     incoming = spark.read.parquet(stage)
-    sizes = incoming.agg(F.count(F.lit(1)).alias("n"),
-                         F.coalesce(F.sum(F.size("genres")), F.lit(0)).alias("g")).first()
-    if sizes.n == 0:
+    inserted = incoming.count()
+    if inserted == 0:
         return incoming.withColumnRenamed("appid", "steam_appid").select(*cat.LOADED_COLUMNS, *extra).limit(0)
 
     def added(dim: DataFrame, old: DataFrame, key: str) -> DataFrame:
@@ -102,7 +101,7 @@ def ingest_catalogue(
 
     # New company and genre rows are written first; games and links resolve against the written
     # rows, so each table is computed once. All of it stays invisible until published.
-    publishers, developers, genres = cat.plan_dimensions(db, incoming, order, sizes.n, sizes.g)
+    publishers, developers, genres = cat.plan_dimensions(db, incoming, order)
     dims = {
         "publishers": ("append", added(publishers, db.publishers, "publisher_id")),
         "developers": ("append", added(developers, db.developers, "developer_id")),
@@ -111,15 +110,15 @@ def ingest_catalogue(
     version = wh.stage(dims, on_written=on_written)
     after = {name: getattr(db, name).unionByName(wh.staged(name, version)) for name in dims}
     games_added, links, _ = cat.plan_games(db, incoming, after["publishers"], after["developers"], after["genres"],
-                                          load_time, order, sizes.n)
+                                          load_time, order)
     facts = {"games": ("append", games_added), "game_genres": ("append", links)}
     if wh.stage(facts, on_written=on_written) != version:
         raise RuntimeError("another writer committed to the warehouse during the load")
     require_no_violations(_load_violations(db, wh, version), "catalogue load")
     apps = app_details_raw.select("appid").distinct().count()
     wh.publish(version, {t: m for t, (m, _) in {**dims, **facts}.items()},
-               {"load": "catalogue", "load_time": load_time.isoformat(), "inserted": str(sizes.n),
-                "skipped": str(apps - sizes.n), **(info or {})})
+               {"load": "catalogue", "load_time": load_time.isoformat(), "inserted": str(inserted),
+                "skipped": str(apps - inserted), **(info or {})})
     staged_games = wh.staged("games", version).select("game_id", "steam_appid")
     return (
         staged_games.join(incoming.withColumnRenamed("appid", "steam_appid"), "steam_appid")

@@ -283,3 +283,10 @@ def test_quarantine_reasons(spark, folder):
     df, rows = _raw(spark, folder)
     want = [(a, f, ref_reason(a, b)) for a, f, b in rows if ref_reason(a, b) is not None]
     assert_same_rows(cat.payload_quarantine(df), want)
+
+
+def test_text_after_the_json_object_makes_a_body_unusable(spark):
+    now, summary = dt.datetime(2025, 1, 1), '{"query_summary": {"total_reviews": 3, "total_positive": 2}}'
+    rows = [(1, now, summary), (2, now, summary + " trailing"), (3, now, summary + "," + summary), (4, now, f" {summary}\n")]
+    raw = spark.createDataFrame(rows, "appid bigint, fetched_at timestamp_ntz, body string")
+    assert sorted(r.appid for r in cat.parse_review_summaries(raw).collect()) == [1, 4]

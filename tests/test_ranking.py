@@ -47,3 +47,9 @@ def test_position_multi_column_and_string_keys(spark):
     assert got == sorted(rows)
     names = spark.createDataFrame([(n,) for n in ("pear", "apple", "fig")], "n string")
     assert [r.n for r in with_position(names, ["n"]).orderBy("position").collect()] == ["apple", "fig", "pear"]
+
+
+def test_many_partitions_number_every_row_once(spark):
+    df = spark.range(300_000).selectExpr("id * 7919 % 300007 as k")
+    out = with_position(df, ["k"], partitions=1000).selectExpr("min(position) lo", "max(position) hi", "count(distinct position) n", "corr(k, position) c").first()
+    assert (out.lo, out.hi, out.n) == (1, 300_000, 300_000) and out.c > 0.999
