@@ -25,7 +25,7 @@ from gamemart.llm.tables import free_name, read_corpus_table
 # White space as the tokeniser sees it: the characters with the Unicode property White_Space.
 SPACE = r"\t-\r\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-MOST_WORDS = 400_000  # words a task's table holds before it starts anew; bounds memory, not results
+MOST_WORDS = 1_000_000  # words a task's table holds before it starts anew; bounds memory, not results
 
 ENCODE = """
 with recursive step as (
@@ -126,7 +126,8 @@ class WordCoder:
             self.known[word] = len(self.ids)
             self.ids.append(ids)
             self.sizes.append(n)
-            self.decoded.append(b"".join(pieces))
+            text = b"".join(pieces)
+            self.decoded.append(word if text == word else text)  # one copy of equal bytes
 
     def places(self, words: pa.Array) -> np.ndarray:
         """For each word, its place in `ids`, `sizes` and `decoded`."""
@@ -163,7 +164,7 @@ def _coded(docs: DataFrame, ranks_file: str, text: str, columns: dict[str, str],
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = CODERS.get(label) or CODERS.setdefault(label, WordCoder(shared.value))
         for whole in batches:
-            for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
+            for batch in (whole.slice(i, 1024) for i in range(0, whole.num_rows, 1024)):
                 lists = batch.column(batch.num_columns - 1)
                 ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
                 found, rows, start = coder.places(lists.flatten()).tolist(), [], 0
