@@ -8,7 +8,7 @@
 4. Each remaining pair is verified once, on whole sets.
 
 Large groups of near copies share many prefix shingles. Pairs are therefore compared in two passes.
-First each class that holds a shingle is compared with up to 8 pivots, classes that hold it too. Then
+First each class that holds a shingle is compared with up to 16 pivots, classes that hold it too. Then
 only pairs that the links found so far don't connect are compared, which leaves no link between
 different components out and doesn't list all pairs of a group.
 """
@@ -32,7 +32,7 @@ PER_RANGE = 4  # mean shingles in a hash range of the suffix filter
 COUNTERS = 1 << 20  # shared counters for shingle frequencies; they only steer the order
 CHUNK = 1 << 14
 ROWS_PER_SALT = 2000
-PIVOTS = 8
+PIVOTS = 16
 FIELDS = ["doc_id", "n", "class", "ranges", "chunk"]
 
 
