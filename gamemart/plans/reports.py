@@ -39,7 +39,7 @@ def genre_links(db: StarTables) -> DataFrame:
     return (
         db.game_genres.select("game_id", "genre_id").distinct()
         .join(known, "game_id", "left_semi")
-        .join(F.broadcast(db.genres.select("genre_id", F.col("name").alias("genre"))), "genre_id")
+        .join(db.genres.select("genre_id", F.col("name").alias("genre")), "genre_id")
         .select("game_id", "genre_id", "genre")
     )
 
