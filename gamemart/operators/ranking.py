@@ -69,6 +69,13 @@ def with_rank(
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "inner").drop("_v")
 
 
+def with_running_total(df: DataFrame, order: list[str], value: str, *, total_col: str = "running_total", partitions: int | None = None) -> DataFrame:
+    """Add the total of `value` over this row and all earlier ones in ascending `order`, which must be unique per row."""
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    placed = _prefix_counts(df, ordered, value, _partitions(df, partitions))
+    return placed.withColumn(total_col, F.col("_before") + F.coalesce(F.col(value), F.lit(0))).drop("_before")
+
+
 def with_position(
     df: DataFrame,
     order: list[str],

@@ -17,9 +17,9 @@ def ntz_micros(c: F.Column) -> F.Column:
 
 def copy_key() -> F.Column:
     """Order of the copies of one sale as one bigint: earliest `loaded_at` first and, at the same
-    microsecond, a copy with revenue before one without. Used by every job that keeps one copy
+    microsecond, a copy without revenue before one with it. Used by every job that keeps one copy
     per `sale_id`, so they all keep the same one."""
-    return ntz_micros(F.col("loaded_at")) * 4 + F.when(F.col("revenue_usd").isNull(), 2).otherwise(0)
+    return ntz_micros(F.col("loaded_at")) * 4 + F.when(F.col("revenue_usd").isNull(), 0).otherwise(2)
 
 
 def distinct_sales(sales: DataFrame, *columns: str) -> DataFrame:

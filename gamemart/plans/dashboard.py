@@ -6,6 +6,7 @@ genre chart reads the un-filtered genre view, as the dashboard's relationships d
 
 from __future__ import annotations
 
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def _platform_names(db: StarTables) -> DataFrame:
 def _share(col: str) -> F.Column:
     """col / its total over the (dimension-bounded) result, unrounded double; NULL at a zero total."""
     total = F.sum(col).over(Window.partitionBy())
-    return F.try_divide(F.col(col), total).cast("double")
+    return F.try_divide(F.col(col).cast("double"), total.cast("double"))
 
 
 def executive_kpis(db: StarTables, filters: SalesFilter | None = None) -> DataFrame:
@@ -123,12 +124,16 @@ def genre_platform_matrix(db: StarTables, filters: SalesFilter | None = None) ->
     """Genre x platform revenue cells, genre totals, platform totals and a grand total.
 
     A sale counts fully in each of its genres in cells and genre totals; platform and grand
-    totals come from the un-bridged fact so every sale counts once there.
+    totals come from the un-bridged fact so every sale counts once there. Under a genre filter only
+    the chosen genres have rows, and the totals hold the sales of games with any of them.
     """
+    links = reports.genre_links(db)
+    if filters is not None and filters.genres is not None:
+        links = links.where(F.col("genre").isin(list(filters.genres)))
     s = _sales(db, filters, "game_id", "platform_id", "revenue_usd")
     per_pg = s.groupBy("platform_id", "game_id").agg(F.sum("revenue_usd").alias("r"))
     per_pg = per_pg.join(_platform_names(db), "platform_id")
-    bridged = per_pg.join(reports.genre_links(db), "game_id")
+    bridged = per_pg.join(links, "game_id")
     cells = bridged.groupBy("genre", "platform").agg(F.sum("r").cast(REVENUE_SUM).alias("revenue"))
     genre_totals = bridged.groupBy("genre").agg(F.sum("r").cast(REVENUE_SUM).alias("revenue")).select(
         "genre", F.lit(None).cast("string").alias("platform"), "revenue"
@@ -213,17 +218,20 @@ def refresh_datasets(db: StarTables, out: str, filters: SalesFilter | None = Non
     """Write every dashboard dataset under `out/<name>` and return (dataset, row_count).
 
     The sliced fact is de-duplicated once and written to `out/_fact` so all datasets read it
-    instead of re-shuffling the raw feed; the written table also cuts the lineage.
+    instead of re-shuffling the raw feed; the written table also cuts the lineage. Dates are filtered
+    on reading, because growth needs the month before the first one.
     """
+    filters = filters or SalesFilter()
+    dates = SalesFilter(date_from=filters.date_from, date_to=filters.date_to)
     spark = db.sales.sparkSession
-    fact = distinct_sales(slice_sales(db, filters).sales, "game_id", "platform_id", "country_id",
+    fact = distinct_sales(slice_sales(db, filters.without_dates()).sales, "sale_id", "game_id", "platform_id", "country_id",
                           "sale_date", "units_sold", "revenue_usd")
     fact.write.mode("overwrite").parquet(f"{out}/_fact")
     clean = db.with_tables(sales=spark.read.parquet(f"{out}/_fact"))
     rows = []
     for name, build in DATASETS.items():
         # The genre view is not connected to the slicers, so it always reads the whole feed.
-        df = build(db) if name == "revenue_by_genre" else build(clean)
+        df = build(db) if name == "revenue_by_genre" else build(clean, replace(dates, genres=filters.genres) if name == "genre_platform_matrix" else dates)
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(rows, "dataset string, row_count bigint")
@@ -263,6 +271,11 @@ def run_genre_platform_matrix(spark: SparkSession, base: str) -> DataFrame:
     return genre_platform_matrix(load_star(spark, base))
 
 
+def run_genre_filter_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """The revenue matrix of a page on which three genres are picked."""
+    return genre_platform_matrix(load_star(spark, base), SalesFilter(genres=("Indie", "RPG", "Strategy")))
+
+
 def run_country_revenue_units(spark: SparkSession, base: str) -> DataFrame:
     return country_revenue_units(load_star(spark, base))
 

@@ -69,7 +69,7 @@ UNION ALL SELECT 'countries', CAST(COUNT(*) AS BIGINT), COUNT(*) > 0 FROM countr
 
 FIRST_COPIES = (
     "f AS (SELECT * FROM game_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at, "
-    "revenue_usd IS NULL, game_id, platform_id, country_id, sale_date, units_sold, revenue_usd) = 1)"
+    "revenue_usd IS NOT NULL, game_id, platform_id, country_id, sale_date, units_sold, revenue_usd) = 1)"
 )
 
 SALES_TOTALS_SQL = f"""

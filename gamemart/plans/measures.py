@@ -9,7 +9,7 @@ skew), and the date range is a plain predicate pushed into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,16 @@ class SalesFilter:
     platforms: tuple[str, ...] | None = None
     countries: tuple[str, ...] | None = None
     publishers: tuple[str, ...] | None = None
+    developers: tuple[str, ...] | None = None
+    titles: tuple[str, ...] | None = None
     date_from: dt.date | None = None
     date_to: dt.date | None = None
 
     def is_empty(self) -> bool:
-        return all(v is None for v in (self.genres, self.platforms, self.countries,
-                                       self.publishers, self.date_from, self.date_to))
+        return self == SalesFilter()
+
+    def without_dates(self) -> SalesFilter:
+        return replace(self, date_from=None, date_to=None)
 
 
 def slice_sales(db: StarTables, filters: SalesFilter | None = None) -> StarTables:
@@ -51,7 +55,8 @@ def slice_sales(db: StarTables, filters: SalesFilter | None = None) -> StarTable
         return db
     sales = db.sales
     hot: list | None = None
-    if filters.publishers is not None or filters.genres is not None:
+    by_game = any(v is not None for v in (filters.publishers, filters.developers, filters.titles))
+    if by_game or filters.genres is not None:
         # Game filters join the feed on game_id; rows of games with a large share are spread out.
         hot = hot_keys(db.sales.select("game_id"), "game_id")
     if filters.date_from is not None:
@@ -64,10 +69,15 @@ def slice_sales(db: StarTables, filters: SalesFilter | None = None) -> StarTable
     if filters.countries is not None:
         ids = db.countries.where(F.col("name").isin(list(filters.countries))).select("country_id")
         sales = sales.join(F.broadcast(ids), "country_id", "left_semi")
-    if filters.publishers is not None:
-        pubs = db.publishers.where(F.col("name").isin(list(filters.publishers))).select("publisher_id")
-        games = db.games.join(F.broadcast(pubs), "publisher_id", "left_semi").select("game_id")
-        sales = split_hot_join(sales, games, "game_id", "left_semi", hot, salt_source="sale_id")
+    if by_game:
+        games = db.games
+        if filters.publishers is not None:
+            games = games.join(db.publishers.where(F.col("name").isin(list(filters.publishers))), "publisher_id", "left_semi")
+        if filters.developers is not None:
+            games = games.join(db.developers.where(F.col("name").isin(list(filters.developers))), "developer_id", "left_semi")
+        if filters.titles is not None:
+            games = games.where(F.col("title").isin(list(filters.titles)))
+        sales = split_hot_join(sales, games.select("game_id"), "game_id", "left_semi", hot, salt_source="sale_id")
     if filters.genres is not None:
         genre_ids = db.genres.where(F.col("name").isin(list(filters.genres))).select("genre_id")
         linked = db.game_genres.join(F.broadcast(genre_ids), "genre_id", "left_semi").select("game_id").distinct()
@@ -142,16 +152,26 @@ def measure_rollup(db: StarTables, filters: SalesFilter | None = None) -> DataFr
 
 def revenue_prev_month(db: StarTables, filters: SalesFilter | None = None,
                        start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """Revenue of each calendar month beside that of the calendar month before it (within the calendar)."""
+    """Revenue of each calendar month beside that of the calendar month before it (within the calendar).
+
+    A date filter chooses the months it touches; their figures are those of the whole months, and the
+    month before counts even where it lies outside the filter.
+    """
+    filters = filters or SalesFilter()
     spark = db.sales.sparkSession
-    s = distinct_sales(slice_sales(db, filters).sales, "sale_date", "revenue_usd").where(
+    s = distinct_sales(slice_sales(db, filters.without_dates()).sales, "sale_date", "revenue_usd").where(
         in_calendar(F.col("sale_date"), start, end)
     )
     monthly = s.groupBy(month_start("sale_date").alias("month")).agg(sum_revenue().alias("revenue"))
     months = month_spine(spark, start, end).join(monthly, "month", "left")
     # One row per calendar month: bounded by the calendar, not by the fact.
     prev_month = F.lag("revenue").over(Window.orderBy("month"))
-    return months.select("month", "revenue", prev_month.cast(REVENUE_SUM).alias("revenue_prev_month"))
+    out = months.select("month", "revenue", prev_month.cast(REVENUE_SUM).alias("revenue_prev_month"))
+    if filters.date_from is not None:
+        out = out.where(F.col("month") >= F.lit(filters.date_from.replace(day=1)))
+    if filters.date_to is not None:
+        out = out.where(F.col("month") <= F.lit(filters.date_to))
+    return out
 
 
 def revenue_mom_by_month(db: StarTables, filters: SalesFilter | None = None,
@@ -159,8 +179,8 @@ def revenue_mom_by_month(db: StarTables, filters: SalesFilter | None = None,
     """Month-over-month change as a fraction per year and month; -1 for an empty month after sales."""
     m = revenue_prev_month(db, filters)
     change = F.try_divide(
-        F.coalesce(F.col("revenue"), F.lit(0)) - F.col("revenue_prev_month"), F.col("revenue_prev_month"),
-    ).cast("double")
+        (F.coalesce(F.col("revenue"), F.lit(0)) - F.col("revenue_prev_month")).cast("double"), F.col("revenue_prev_month").cast("double"),
+    )
     return m.select(
         F.year("month").alias("year"),
         F.month("month").alias("month_number"),

@@ -59,7 +59,7 @@ UNION ALL SELECT 'country', id, w / SUM(w) OVER () FROM c
 PLAN_VS_ACTUAL_SQL = f"""
 WITH b AS ({BASELINE_DEMAND_SQL}),
 s AS (SELECT * FROM game_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at,
-        revenue_usd IS NULL, game_id, platform_id, country_id, sale_date, units_sold, revenue_usd) = 1),
+        revenue_usd IS NOT NULL, game_id, platform_id, country_id, sale_date, units_sold, revenue_usd) = 1),
 a AS (SELECT game_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(SUM(units_sold) AS BIGINT) AS actual
       FROM s WHERE sale_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'
         AND game_id IN (SELECT game_id FROM games) GROUP BY 1, 2)

@@ -12,16 +12,45 @@ from gamemart.sources import snapshot
 from gamemart.sources.tables import StarTables, load_star, read_table
 
 
-def publish_views(db: StarTables) -> DataFrame:
+SALES_ONCE = """
+select sale_id, min_by(game_id, k) as game_id, min_by(platform_id, k) as platform_id, min_by(country_id, k) as country_id,
+       min_by(sale_date, k) as sale_date, min_by(units_sold, k) as units_sold, min_by(revenue_usd, k) as revenue_usd
+from (select *, timestampdiff(microsecond, timestamp_ntz'1970-01-01 00:00:00', loaded_at) * 4 + if(revenue_usd is null, 0, 2) as k from star_game_sales)
+group by sale_id
+"""
+VIEWS_SQL = {
+    "vw_executive_summary": """
+select trunc(s.sale_date, 'month') as month, p.name as platform, c.name as country, g.title as game_title, u.name as publisher,
+       g.is_indie, g.positive_review_pct, s.units_sold, s.revenue_usd
+from star_sales_once s join star_platforms p using (platform_id) join star_countries c using (country_id)
+join star_games g using (game_id) join star_publishers u using (publisher_id)
+""",
+    "vw_platform_performance": """
+select p.name as platform, trunc(s.sale_date, 'quarter') as quarter, sum(s.units_sold) as units_sold,
+       cast(sum(s.revenue_usd) as decimal(24,2)) as revenue, count(distinct s.game_id) as distinct_games_sold
+from star_sales_once s join star_platforms p using (platform_id) group by all
+""",
+    "vw_genre_revenue": """
+select n.name as genre, cast(sum(s.r) as decimal(24,2)) as revenue_usd, sum(s.u) as units_sold
+from (select game_id, sum(revenue_usd) as r, sum(units_sold) as u from star_sales_once group by game_id) s
+join (select distinct game_id, genre_id from star_game_genres) l using (game_id) join star_genres n using (genre_id)
+where s.game_id in (select game_id from star_games) group by n.name
+""",
+}
+
+
+def publish_views(spark: SparkSession, base: str) -> DataFrame:
     """Register the three reporting views by name in the session catalog; returns their row counts.
 
-    The views are lazy plans over the tables, so every read reflects the tables at that time.
+    The views are stored as SQL text over the table folders under `base`. Spark lists the files anew
+    for every query on them, so rows added to a table show up without publishing again.
     """
-    spark = db.sales.sparkSession
-    for name, build in reports.VIEWS.items():
-        build(db).createOrReplaceTempView(name)
+    for table in ("game_sales", "games", "platforms", "countries", "publishers", "genres", "game_genres"):
+        spark.sql(f"create or replace temporary view star_{table} as select * from parquet.`{base.rstrip('/')}/{table}.parquet`")
+    for name, query in {"star_sales_once": SALES_ONCE, **VIEWS_SQL}.items():
+        spark.sql(f"create or replace temporary view {name} as {query}")
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
-              for name in reports.VIEWS]
+              for name in VIEWS_SQL]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -49,7 +78,7 @@ def run_reports(db: StarTables, out: str) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def run_bi_views_publish(spark: SparkSession, base: str) -> DataFrame:
-    return publish_views(load_star(spark, base))
+    return publish_views(spark, base)
 
 
 def run_business_reports_run(spark: SparkSession, base: str) -> DataFrame:

@@ -326,13 +326,6 @@ REPORTS = {
     "underrated_games": underrated_games,
 }
 
-VIEWS = {
-    "vw_executive_summary": executive_sale_rows,
-    "vw_platform_performance": platform_quarter_performance,
-    "vw_genre_revenue": genre_revenue,
-}
-
-
 # ---------------------------------------------------------------- runners over a folder of tables
 
 def run_platform_revenue(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ def cents(expr: str) -> str:
 
 SALES_ONCE = (
     "s AS (SELECT sale_id, game_id, platform_id, country_id, sale_date, units_sold, revenue_usd FROM game_sales "
-    "QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY " + "loaded_at, revenue_usd IS NULL, "
+    "QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY " + "loaded_at, revenue_usd IS NOT NULL, "
     "game_id NULLS FIRST, platform_id NULLS FIRST, country_id NULLS FIRST, sale_date NULLS FIRST, "
     "units_sold NULLS FIRST, revenue_usd NULLS FIRST) = 1)"
 )

@@ -15,11 +15,19 @@ from tests.conftest import sf_dir
 from tests.edge import edge_tables
 
 
-def test_views_are_registered_and_live(spark):
-    db = edge_tables(spark)
-    counts = {r.view_name: r.row_count for r in publish.publish_views(db).collect()}
+def test_views_equal_the_reports_and_show_added_sales(spark, tmp_path):
+    for name, table in edge_tables(spark).as_dict().items():
+        table.write.parquet(f"{tmp_path}/{'game_sales' if name == 'sales' else name}.parquet")
+    counts = {r.view_name: r.row_count for r in publish.publish_views(spark, str(tmp_path)).collect()}
     assert counts == {"vw_executive_summary": 5, "vw_platform_performance": 4, "vw_genre_revenue": 4}
-    assert spark.sql("select sum(revenue_usd) from vw_genre_revenue").first()[0] == D("420.00")
+    builds = {"vw_executive_summary": reports.executive_sale_rows, "vw_platform_performance": reports.platform_quarter_performance, "vw_genre_revenue": reports.genre_revenue}
+    for name, build in builds.items():
+        report = build(load_star(spark, str(tmp_path)))
+        assert spark.table(name).columns == report.columns and collections.Counter(spark.table(name).collect()) == collections.Counter(report.collect())
+    sale = [(99, 1, 2, 1, dt.date(2024, 5, 1), 1, D("8.00"), dt.datetime(2024, 6, 1))]
+    spark.createDataFrame(sale, schemas.INPUT_SCHEMAS["game_sales"]).write.mode("append").parquet(f"{tmp_path}/game_sales.parquet")
+    assert [spark.table(name).count() for name in builds] == [6, 5, 4]
+    assert spark.sql("select sum(revenue_usd) from vw_genre_revenue").first()[0] == D("444.00")
 
 
 def test_portable_types(spark):
