@@ -195,7 +195,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Two documents link when 100 * |A n B| >= percent * |A u B| for their sets of distinct shingles
     of `size` words. `component_id` is the smallest document id that links reach. A text with fewer
     words is one shingle; a NULL or blank text has none and stays alone. Repeated rows give
-XX    """
+    repeated results.
+    """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signatures = stage(_signatures(docs, size), "jaccard_signatures")
     members = signatures.where("chunk is null").select("doc_id", "n", "class", "ranges")
@@ -224,7 +225,8 @@ XX    """
         & _possible(F.col("x"), F.col("y"), percent))
     more = _verify(apart.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")), classes, docs, size, percent)
 
-    final = connected_components(links.unionByName(more))
+    # the groups of pass 1 are already stars, so few steps are left
+    final = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = classes.join(final, classes["class"] == final["node"], "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = named.join(smallest, "component").select("class", "component_id")
