@@ -5,6 +5,7 @@
    share a shingle among the first |x| - ceil(t |x|) + 1 of each, so only those prefixes are joined.
 3. Length, positional and suffix filters drop pairs that can't reach t. The suffix filter compares
    how many shingles each set has in ranges of the hash: the smaller counts bound the overlap.
+   Pairs of the second pass also compare 512 parities, which bound how much two sets differ.
 4. Each remaining pair is verified once, on whole sets.
 
 Large groups of near copies share many prefix shingles. Pairs are therefore compared in two passes.
@@ -33,7 +34,8 @@ COUNTERS = 1 << 20  # shared counters for shingle frequencies; they only steer t
 CHUNK = 1 << 14
 ROWS_PER_SALT = 2000
 PIVOTS = 16
-FIELDS = ["doc_id", "n", "class", "ranges", "chunk"]
+PARITY_WORDS = 8  # 64 parities each
+FIELDS = ["doc_id", "n", "class", "ranges", "parities", "chunk"]
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -51,25 +53,38 @@ def _range_counts(items: np.ndarray) -> np.ndarray:
     return np.bincount((items >> U64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u2")
 
 
+def _parities(items: np.ndarray) -> np.ndarray:
+    """For each of 512 hash classes, whether the set has an odd number of shingles in it, as bits.
+
+    Each shingle that only one of two sets has changes one parity, so the sets differ in at least
+    as many shingles as their parities do.
+    """
+    odd = np.bincount(((items >> U64(20)) % U64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per document its set's size, class and range counts; per task also the shingle counters in chunks."""
+    """Per document its set's size, class, range counts and parities; per task also the shingle counters in chunks."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            n, labels, ranges = [], [], []
+            n, labels, ranges, parities = [], [], [], []
             for items in _sets(batch, size):
                 np.add.at(counters, (items & U64(COUNTERS - 1)).astype(np.int64), 1)
                 n.append(len(items))
                 labels.append(_class(items))
                 ranges.append(_range_counts(items).tobytes())
+                parities.append(_parities(items))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(labels, pa.int64()), pa.array(ranges, pa.binary()), pa.nulls(len(n), pa.int64())], FIELDS)
+                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(labels, pa.int64()), pa.array(ranges, pa.binary()),
+                 pa.array(parities, pa.list_(pa.int64())), pa.nulls(len(n), pa.int64())], FIELDS)
         chunks = [i for i in range(0, COUNTERS, CHUNK) if counters[i:i + CHUNK].any()]
         none = pa.nulls(len(chunks), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array([counters[i:i + CHUNK].tobytes() for i in chunks], pa.binary()), pa.array(chunks, pa.int64())], FIELDS)
+            [none, none, none, pa.array([counters[i:i + CHUNK].tobytes() for i in chunks], pa.binary()),
+             pa.nulls(len(chunks), pa.list_(pa.int64())), pa.array(chunks, pa.int64())], FIELDS)
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, n bigint, class bigint, ranges binary, chunk bigint")
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, n bigint, class bigint, ranges binary, parities array<bigint>, chunk bigint")
 
 
 def _frequencies(signatures: DataFrame) -> np.ndarray:
@@ -147,6 +162,12 @@ def _possible(a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)) & ((100 + percent) * most >= percent * (n1 + n2))
 
 
+def _close(a: Column, b: Column, percent: int) -> Column:
+    """Do the parities of two sets differ in no more places than sets of this similarity can?"""
+    differing = sum((F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (a["n"] + b["n"])
+
+
 def _suffix_filter(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose counts per hash range already differ too much."""
     @F.pandas_udf("boolean")
@@ -199,9 +220,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signatures = stage(_signatures(docs, size), "jaccard_signatures")
-    members = signatures.where("chunk is null").select("doc_id", "n", "class", "ranges")
+    members = signatures.where("chunk is null").select("doc_id", "n", "class", "ranges", "parities")
     classes = stage(members.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("ranges", F.coalesce("doc_id", F.lit(0))).alias("ranges")), "jaccard_classes")
+        F.min("doc_id").alias("doc_id"), F.first("ranges").alias("ranges"), F.first("parities").alias("parities")), "jaccard_classes")
     rows = stage(_shared(_prefixes(docs, _frequencies(signatures), size, percent)), "jaccard_shared")
 
     # pass 1: every class against the pivots of each of its shingles
@@ -213,16 +234,18 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = connected_components(links)
 
     # pass 2: pairs of classes that share a shingle but aren't connected yet
-    grouped = rows.join(groups, rows["class"] == groups["node"], "left").select(
-        "shingle", "class", "n", "place", F.array_contains(F.col("pivots.class"), F.col("class")).alias("is_pivot"), F.coalesce("component", "class").alias("component"))
+    known = classes.join(groups, classes["class"] == groups["node"], "left").select("class", "parities", F.coalesce("component", "class").alias("component"))
+    grouped = rows.join(known, "class").select(
+        "shingle", "class", "n", "place", "parities", "component", F.array_contains(F.col("pivots.class"), F.col("class")).alias("is_pivot"))
     counts = grouped.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
     main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
     open_rows = stage(grouped.join(main.where("groups > 1"), "shingle"), "jaccard_open")
-    strays = open_rows.where("component != main and not is_pivot").select("shingle", "component", row.alias("x"))
-    others = open_rows.where("not is_pivot").select("shingle", F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"), row.alias("y"))
+    compared = F.struct("class", "n", "place", "parities")
+    strays = open_rows.where("component != main and not is_pivot").select("shingle", "component", compared.alias("x"))
+    others = open_rows.where("not is_pivot").select("shingle", F.col("component").alias("other"), (F.col("component") == F.col("main")).alias("in_main"), compared.alias("y"))
     apart = strays.join(others, "shingle").where(
         (F.col("component") != F.col("other")) & (F.col("in_main") | (F.col("x.class") < F.col("y.class")))
-        & _possible(F.col("x"), F.col("y"), percent))
+        & _possible(F.col("x"), F.col("y"), percent) & _close(F.col("x"), F.col("y"), percent))
     more = _verify(apart.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")), classes, docs, size, percent)
 
     # the groups of pass 1 are already stars, so few steps are left
