@@ -27,25 +27,26 @@ SPACE = r"\t-\r\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 MOST_WORDS = 1_000_000  # words a task's table holds before it starts anew; bounds memory, not results
 
+# `spot` numbers the letters of all words: 64 places a word, so one sort puts every token beside its next.
 ENCODE = """
 with recursive step as (
-    select 0 as pass, word, place, token, true as open from start
+    select word * 64 + place as spot, token, true as open from start
     union all
     (with pairs as (
-        select word, place, token, lead(token) over w as next_token, lead(place) over w as next_place
-        from step where open window w as (partition by word order by place)
+        select spot, token, lead(token) over (order by spot) as next_token, lead(spot) over (order by spot) as next_spot from step where open
     ), ranked as (
-        -- the merged token's rank, then the place: their minimum is the leftmost pair of lowest rank
-        select p.word, p.place, p.token, p.next_place, m.token as merged, m.token * 4294967296 + p.place as priority
-        from pairs p left join merges m on m.first = p.token and m.second = p.next_token
+        select p.spot, p.spot // 64 as word, p.token, p.next_spot, m.token as merged
+        from pairs p left join merges m on m.pair = case when p.next_spot // 64 = p.spot // 64 then p.token * 4294967296 + p.next_token end
     ), best as (
-        select word, min(priority) as priority, arg_min(next_place, priority) as gone from ranked group by word
+        -- the merged token's rank, then the place: their minimum is the leftmost pair of lowest rank
+        select word, min(merged * 64 + spot % 64) as priority, arg_min(next_spot, merged * 64 + spot % 64) as gone
+        from ranked where merged is not null group by word
     )
-    select s.pass + 1, r.word, r.place, case when r.priority = b.priority then r.merged else r.token end, b.priority is not null
-    from ranked r join best b on b.word = r.word cross join (select max(pass) as pass from step) s
-    where b.gone is null or r.place <> b.gone)
+    select r.spot, case when r.spot % 64 = b.priority % 64 then b.priority // 64 else r.token end, b.word is not null
+    from ranked r left join best b on b.word = r.word
+    where b.word is null or r.spot <> b.gone)
 )
-select word, place, token from step where not open
+select spot // 64 as word, spot % 64 as place, token from step where not open
 """
 
 # The pairs of the lowest rank never overlap a later, lower one, so a pass may contract all of them:
@@ -81,15 +82,16 @@ class WordCoder:
 
     def __init__(self, ranks: bytes):
         vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.bytes = np.array([vocabulary[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.bytes = np.array([vocabulary[bytes([b])] for b in range(256)], dtype=np.int64)
         merges = [
             (vocabulary[token[:i]], vocabulary[token[i:]], rank) for token, rank in vocabulary.items()
             for i in range(1, len(token)) if token[:i] in vocabulary and token[i:] in vocabulary
         ]
-        first, second, merged = (pa.array(x, pa.int32()) for x in zip(*merges))
+        first, second, merged = (pa.array(x, pa.int64()) for x in zip(*merges))
         self.db = duckdb.connect()
         self.db.execute("set threads = 1")
-        self._table("merges", {"first": first, "second": second, "token": merged})
+        pair = pc.add(pc.multiply(first, 1 << 32), second)
+        self._table("merges", {"first": first, "second": second, "pair": pair, "token": merged})
         self._table("vocabulary", {"token": pa.array(vocabulary.values(), pa.int32()), "piece": pa.array(vocabulary.keys(), pa.binary())})
         self._clear()
 
@@ -109,10 +111,10 @@ class WordCoder:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         raw = np.frombuffer(b"".join(words), np.uint8)
         places = np.arange(len(raw)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self._table("words", {"word": pa.array(np.arange(len(words)), pa.int32()), "piece": pa.array(words, pa.binary())})
-        self._table("letters", {"word": pa.array(np.repeat(np.arange(len(words)), lengths), pa.int32()), "place": pa.array(places, pa.int64()), "token": pa.array(self.bytes[raw])})
+        self._table("words", {"word": pa.array(np.arange(len(words)), pa.int64()), "piece": pa.array(words, pa.binary())})
+        self._table("letters", {"word": pa.array(np.repeat(np.arange(len(words)), lengths), pa.int64()), "place": pa.array(places, pa.int64()), "token": pa.array(self.bytes[raw], pa.int64())})
         # a word that is a token itself needs no merging
-        self.db.execute("create or replace table whole as select w.word, 0::bigint as place, v.token from words w join vocabulary v using (piece)")
+        self.db.execute("create or replace table whole as select w.word, 0::bigint as place, v.token::bigint as token from words w join vocabulary v using (piece)")
         self.db.execute("create or replace table tokens as select * from whole")
         for query, size in ((ENCODE, "<="), (ENCODE_LONG, ">")):
             self.db.execute(f"""create or replace table start as select l.* from letters l join words w using (word)
