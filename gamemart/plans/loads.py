@@ -79,6 +79,7 @@ def ingest_catalogue(
     the current maximum, append one bridge row per new game and distinct genre. The new rows are
     staged as the next version, their keys and foreign keys are checked against the current
     tables, and only a clean load is published; on a violation the tables stay unchanged.
+    The log record holds how many apps were inserted and skipped, also when none was new.
     """
     spark = wh.spark
     db = wh.star()
@@ -93,7 +94,10 @@ def ingest_catalogue(
     incoming.write.mode("overwrite").parquet(stage)
     incoming = spark.read.parquet(stage)
     inserted = incoming.count()
+    apps = app_details_raw.select("appid").distinct().count()
+    record = {"load": "catalogue", "load_time": load_time.isoformat(), "inserted": str(inserted), "skipped": str(apps - inserted), **(info or {})}
     if inserted == 0:
+        wh.publish(wh.version() + 1, {}, record)
         return incoming.withColumnRenamed("appid", "steam_appid").select(*cat.LOADED_COLUMNS, *extra).limit(0)
 
     def added(dim: DataFrame, old: DataFrame, key: str) -> DataFrame:
@@ -115,10 +119,7 @@ def ingest_catalogue(
     if wh.stage(facts, on_written=on_written) != version:
         raise RuntimeError("another writer committed to the warehouse during the load")
     require_no_violations(_load_violations(db, wh, version), "catalogue load")
-    apps = app_details_raw.select("appid").distinct().count()
-    wh.publish(version, {t: m for t, (m, _) in {**dims, **facts}.items()},
-               {"load": "catalogue", "load_time": load_time.isoformat(), "inserted": str(inserted),
-                "skipped": str(apps - inserted), **(info or {})})
+    wh.publish(version, {t: m for t, (m, _) in {**dims, **facts}.items()}, record)
     staged_games = wh.staged("games", version).select("game_id", "steam_appid")
     return (
         staged_games.join(incoming.withColumnRenamed("appid", "steam_appid"), "steam_appid")
@@ -178,6 +179,7 @@ def ingest_by_day(wh: Warehouse, app_details_raw: DataFrame, review_summaries_ra
     later, and an app is loaded on the first day it has a valid response. That day's earliest
     valid response is the app's earliest valid response overall, so responses are validated and
     chosen once for all days (staged), and each day loads the apps whose choice falls on it.
+    A day without new apps is committed too, so every landing day has a record with its own counts.
     The days are a small driver-side list, like micro-batches.
     Returns (steam_appid, load_day, game_id) for every game loaded by any day.
     """
@@ -187,11 +189,12 @@ def ingest_by_day(wh: Warehouse, app_details_raw: DataFrame, review_summaries_ra
         "overwrite").parquet(f"{stage}/winners")
     cat.review_scores(review_summaries_raw).write.mode("overwrite").parquet(f"{stage}/reviews")
     winners = spark.read.parquet(f"{stage}/winners")
-    days = [r[0] for r in winners.select("load_day").distinct().orderBy("load_day").collect()]
+    landed = app_details_raw.select("appid", F.to_date("fetched_at").alias("load_day")).where("load_day is not null")
+    days = [r[0] for r in landed.select("load_day").distinct().orderBy("load_day").collect()]
     for day in days:
         todays = winners.where(F.col("load_day") == F.lit(day)).drop("load_day")
         load_time = dt.datetime.combine(day, dt.time(23, 59, 59))
-        ingest_catalogue(wh, app_details_raw, review_summaries_raw, load_time, winners=todays,
+        ingest_catalogue(wh, landed.where(F.col("load_day") == F.lit(day)), review_summaries_raw, load_time, winners=todays,
                          scores=spark.read.parquet(f"{stage}/reviews"), info={"load_day": day.isoformat()})
     parts = []
     for record in wh.log():
@@ -263,7 +266,8 @@ def reload_sales_fact(db: StarTables, wh: Warehouse) -> DataFrame:
         F.trunc("sale_date", "month").alias("sale_month"),
     )
     version = wh.commit(
-        {"sales": ("replace", fact), "sales_quarantine": ("replace", rejected)},
+        # rows of a month go to as many tasks as its size needs, so each month gets few, even files
+        {"sales": ("replace", fact.hint("rebalance", "sale_month")), "sales_quarantine": ("replace", rejected)},
         {"load": "sales_reload"},
         partition_by={"sales": ["sale_month"]},
     )

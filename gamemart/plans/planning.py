@@ -137,7 +137,7 @@ def member_weights(dim: DataFrame, id_col: str, weights: dict[int, float] | None
     members = dim.select(id_col).join(F.broadcast(given), id_col, "left").crossJoin(F.broadcast(n))
     scaled = F.when(
         F.col("_weight").isNull(), F.lit(WEIGHT_SCALE).cast("decimal(38,0)")
-    ).otherwise((F.col("_weight") * F.col("_n") * F.lit(WEIGHT_SCALE)).cast("decimal(38,0)"))
+    ).otherwise(((F.col("_weight") * F.lit(WEIGHT_SCALE)).cast("decimal(27,0)") * F.col("_n").cast("decimal(10,0)")).cast("decimal(38,0)"))
     w = members.select(id_col, scaled.alias("w"))
     # Bounded by the dimension: the unpartitioned total runs over its few members.
     total = F.sum("w").over(Window.partitionBy()).cast("double")
@@ -361,10 +361,11 @@ def calibrate_demand_factors(db: StarTables, iterations: int = 6, start: dt.date
     model units = tier x lifecycle x review x season by iterative proportional fitting: each
     pass sets every level of one factor to observed / predicted-without-that-factor over its
     rows. Each pass is a group-by over the (game, month) table with the small level tables
-    broadcast back. Months before release are left out. Fitted season, review and lifecycle
+    broadcast back. Months before release are left out; months without sales count as zero units and
+    net returns lower the sum, so slow levels get low factors. Fitted season, review and lifecycle
     factors are rescaled to the hand-set level of the largest group, the scale moving into the
     price tier. Returns `kind` 'factor' rows (factor, level, hand_set, fitted, rows) and 'fit'
-    rows with the root mean squared log error of each model over the observed rows.
+    rows with the root mean squared log error of each model over the game-months with sales.
     """
     games = db.games.dropDuplicates(["game_id"])
     factors = demand_factors(games, start, end).join(
@@ -378,9 +379,8 @@ def calibrate_demand_factors(db: StarTables, iterations: int = 6, start: dt.date
         .agg(F.sum(F.col("units_sold").cast("double")).alias("actual"))
     )
     rows = (
-        factors.where(F.col("lifecycle_factor") > 0).join(actual, ["game_id", "month"])
-        .where(F.col("actual") > 0)
-        .select("game_id", "month", "actual",
+        factors.where(F.col("lifecycle_factor") > 0).join(actual, ["game_id", "month"], "left")
+        .select("game_id", "month", F.coalesce("actual", F.lit(0.0)).alias("actual"),
                 *[FACTOR_LEVELS[f]().alias(f"{f}_level") for f in FACTOR_LEVELS],
                 *[F.col(c).cast("double").alias(f"{f}_hand") for f, c in HAND_SET_COLUMN.items()])
     )
@@ -399,7 +399,7 @@ def calibrate_demand_factors(db: StarTables, iterations: int = 6, start: dt.date
             rest = F.lit(1.0)
             for g in others:
                 rest = rest * F.col(f"{g}_fit")
-            levels = joined.groupBy(f"{f}_level").agg((F.sum("actual") / F.sum(rest)).alias("fit"))
+            levels = joined.groupBy(f"{f}_level").agg(F.coalesce(F.try_divide(F.greatest(F.sum("actual"), F.lit(0.0)), F.sum(rest)), F.lit(0.0)).alias("fit"))
             # A factor has at most a few dozen levels: keep the small fitted table on the driver so
             # the next pass does not re-run the whole chain of earlier passes.
             fitted[f] = spark.createDataFrame(levels.collect(), f"{f}_level string, fit double")
@@ -431,7 +431,7 @@ def calibrate_demand_factors(db: StarTables, iterations: int = 6, start: dt.date
     pred_hand = F.lit(1.0)
     for f in FACTOR_LEVELS:
         pred_hand = pred_hand * F.col(f"{f}_hand")
-    err = joined.agg(
+    err = joined.where((F.col("actual") > 0) & (pred_fit > 0)).agg(
         F.sqrt(F.avg(F.pow(F.log(F.col("actual") / pred_hand), 2))).alias("hand"),
         F.sqrt(F.avg(F.pow(F.log(F.col("actual") / pred_fit), 2))).alias("fit"),
         F.count(F.lit(1)).alias("rows"),

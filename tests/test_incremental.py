@@ -45,6 +45,16 @@ def test_first_partial_run_then_resume(spark):
             for r in incremental.refresh_monthly_platform(feed, platforms, out).collect()} == _full(feed, platforms)
 
 
+def test_months_reach_the_scan_as_date_ranges(spark, capsys):
+    feed = read_table(spark, sf_dir("sf0.01"), "game_sales")
+    months = [dt.date(2024, 2, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2025, 5, 1)]
+    found = feed.where(incremental.in_months(months))
+    assert found.count() == feed.where(F.trunc("sale_date", "month").isin(months)).count() > 0
+    found.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "2023-12-01" in pushed and "2024-03-01" in pushed and "2024-02-01" not in pushed
+
+
 def test_approx_distinct_within_five_percent(spark):
     feed = read_table(spark, sf_dir("sf0.01"), "game_sales")
     exact = {(r.platform_id, r.month): r.n for r in feed.groupBy("platform_id", F.trunc("sale_date", "month").alias("month"))

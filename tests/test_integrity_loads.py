@@ -121,6 +121,20 @@ def test_daily_loads_match_one_load_in_day_order(spark):
     start = games.agg(F.max("game_id")).first()[0]
     expected = {w.appid: (w.d, start + i) for i, w in enumerate(sorted(winners, key=lambda w: (w.d, w.appid)), start=1)}
     assert got == expected
+    # every landing day has one record, also a day without new games, with its own counts
+    landed = {r.d.isoformat(): r.n for r in raw.groupBy(F.to_date("fetched_at").alias("d")).agg(F.countDistinct("appid").alias("n")).collect()}
+    records = {r["info"]["load_day"]: r["info"] for r in wh.log() if r["info"] and "load_day" in r["info"]}
+    new = collections.Counter(day.isoformat() for day, _ in expected.values())
+    assert {d: (int(r["inserted"]), int(r["skipped"])) for d, r in records.items()} == {d: (new[d], n - new[d]) for d, n in landed.items()}
+
+
+def test_load_without_new_games_records_its_counts(spark):
+    base = sf_dir("odd")
+    raw, reviews = read_table(spark, base, "app_details_raw"), read_table(spark, base, "review_summaries_raw")
+    wh = Warehouse.from_delivered(spark, base, _fresh("nothing-new"))
+    unknown = raw.where("body is null")
+    assert loads.ingest_catalogue(wh, unknown, reviews, dt.datetime(2026, 1, 1)).count() == 0
+    assert (wh.log()[-1]["info"]["inserted"], wh.log()[-1]["info"]["skipped"]) == ("0", str(unknown.select("appid").distinct().count()))
 
 
 def test_sales_reload_and_quarantine(spark):

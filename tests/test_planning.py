@@ -58,6 +58,8 @@ def test_weights_and_splits(spark):
     assert abs(sum(v for (d, _), v in shares.items() if d == "platform") - 1) < 1e-12
     assert all(abs(v - 1 / 18) < 1e-12 for (d, _), v in shares.items() if d == "country")
     two = platforms.where("platform_id in (1, 4)")
+    tiny = {r.member_id: r.share for r in planning.normalize_weights(two, countries, {1: 0.00000001, 4: 1}).collect() if r.dimension == "platform"}
+    assert abs(tiny[1] - 1e-8 / (1 + 1e-8)) < 1e-20
     totals = spark.createDataFrame([(1, dt.date(2024, 1, 1), 100), (2, dt.date(2024, 1, 1), 1)], "game_id bigint, month date, units bigint")
     one_country = countries.where("country_id = 1")
     got = {(r.game_id, r.platform_id): r.units for r in planning.allocate_units(totals, two, one_country).collect()}
