@@ -102,10 +102,11 @@ def _frequencies(signatures: DataFrame) -> np.ndarray:
     return total
 
 
-def _prefixes(docs: DataFrame, frequencies: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(shingle, class, n, place, salt): the rare-first prefix of each set, once per class and batch.
+def _prefixes(docs: DataFrame, frequencies: np.ndarray, size: int, percent: int, rows_per_salt: int) -> DataFrame:
+    """(shingle, class, n, place, salt, salted): the rare-first prefix of each set, once per class and batch.
 
-    Shingles that stand out as very frequent get several salts, so that their rows spread over tasks.
+    Shingles that stand out as very frequent get several salts, so that their rows spread over tasks;
+    `salted` marks all rows of such a shingle.
     """
     shared, usual = docs.sparkSession.sparkContext.broadcast(frequencies), 2 * int(frequencies.mean())
 
@@ -120,31 +121,32 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, size: int, percent: int)
                 length = len(items) - (percent * len(items) + 99) // 100 + 1
                 common = shared.value[(items & U64(COUNTERS - 1)).astype(np.int64)]
                 first = np.lexsort((items, common))[:length]
-                salts = 1 + np.maximum(0, common[first] - usual) // ROWS_PER_SALT
-                parts.append((items[first].view(np.int64), np.full(length, label), np.full(length, len(items)), np.arange(length), label % salts))
+                salts = 1 + np.maximum(0, common[first] - usual) // rows_per_salt
+                parts.append((items[first].view(np.int64), np.full(length, label), np.full(length, len(items)), np.arange(length), label % salts, salts > 1))
                 if len(parts) == 1000:
                     yield _posting_batch(parts)
                     parts = []
             if parts:
                 yield _posting_batch(parts)
 
-    return docs.select("text").mapInArrow(scan, "shingle bigint, class bigint, n int, place int, salt int")
+    return docs.select("text").mapInArrow(scan, "shingle bigint, class bigint, n int, place int, salt int, salted boolean")
 
 
 def _posting_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     columns = [np.concatenate(x) for x in zip(*parts)]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "i4", "i4", "i4"))], ["shingle", "class", "n", "place", "salt"])
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "i4", "i4", "i4", "?"))], ["shingle", "class", "n", "place", "salt", "salted"])
 
 
 def _shared(postings: DataFrame) -> DataFrame:
     """The rows of shingles that several classes hold, with some of those classes' rows as `pivots`.
 
-    Most shingles occur once; a window drops them after the only shuffle of all postings. Rows of
-    salted shingles stay until the second step, which joins map-side combined minimums.
+    Most shingles occur once; a window drops them after the only shuffle of all postings. All
+    rows of salted shingles stay until the second step, which joins map-side combined minimums over
+    all salts: a class alone in its salt may share the shingle with classes in others.
     """
     group = Window.partitionBy("shingle", "salt")
-    several = postings.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"), F.max("salt").over(group).alias("salted"))
-    rows = stage(several.where("low != high or salted > 0").select("shingle", "class", "n", "place").distinct(), "jaccard_postings")
+    several = postings.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
+    rows = stage(several.where("low != high or salted").select("shingle", "class", "n", "place").distinct(), "jaccard_postings")
     ends = rows.groupBy("shingle", F.pmod(F.xxhash64("class"), F.lit(PIVOTS)).alias("part")).agg(
         F.min(F.struct("class", "n", "place")).alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
     pivots = ends.groupBy("shingle").agg(F.collect_list("pivot").alias("pivots"), F.min("low").alias("low"), F.max("high").alias("high"))
@@ -210,20 +212,22 @@ def _verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
     return stage(pairs.join(side("a"), "a").join(side("b"), "b").where(similar("items_a", "items_b")).select("a", "b"), "jaccard_links")
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
+def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75,
+                   rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
     Two documents link when 100 * |A n B| >= percent * |A u B| for their sets of distinct shingles
     of `size` words. `component_id` is the smallest document id that links reach. A text with fewer
     words is one shingle; a NULL or blank text has none and stays alone. Repeated rows give
-    repeated results.
+    repeated results. The rows of a very frequent shingle are spread over tasks, about `rows_per_salt`
+    to each; the result doesn't depend on it.
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signatures = stage(_signatures(docs, size), "jaccard_signatures")
     members = signatures.where("chunk is null").select("doc_id", "n", "class", "ranges", "parities")
     classes = stage(members.where("n > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("ranges").alias("ranges"), F.first("parities").alias("parities")), "jaccard_classes")
-    rows = stage(_shared(_prefixes(docs, _frequencies(signatures), size, percent)), "jaccard_shared")
+    rows = stage(_shared(_prefixes(docs, _frequencies(signatures), size, percent, rows_per_salt)), "jaccard_shared")
 
     # pass 1: every class against the pivots of each of its shingles
     row = F.struct("class", "n", "place")
