@@ -1,7 +1,9 @@
 """Remove lines that a site repeats on many of its pages: menus, footers, notices.
 
 A line is boilerplate on a host when the pages that contain it make up more than `ratio` of the
-host's pages. Lines are compared after trimming white space, by 64-bit hash. Counting combines
+host's pages. Where one page has many copies, that holds for each of its lines too. So the rule must
+also hold among the pages that have mostly text of their own: menus occur there, the text of a copied
+page doesn't, and its copies keep it. Lines are compared after trimming white space, by 64-bit hash. Counting combines
 map-side, so a host with a third of all pages only adds partial counts. The boilerplate list of a
 host holds at most (mean distinct lines per page) / ratio entries, whatever the host's size.
 """
@@ -27,7 +29,8 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
     """One row per host that has boilerplate: `host` and `line_keys`, the hashes of those lines.
 
     A line counts once per page. Lines on fewer than `min_pages` pages are kept even on small
-    hosts, where one page is already a large share. Pages without a host belong to no site.
+    hosts, where one page is already a large share. Pages without a host belong to no site. Pages
+    whose text is mostly frequent lines don't make a line boilerplate: they may be copies of a page.
     """
     known = pages.select(F.col(host).alias("host"), F.col(text).alias("text")).where(F.col("host").isNotNull())
     totals = known.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
@@ -37,7 +40,22 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
         .where(F.col("with_line") >= min_pages)
     )
     common = counts.join(totals, "host").where(F.col("with_line") > F.lit(ratio) * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_set("line").alias("line_keys"))
+    frequent = common.groupBy("host").agg(F.collect_set("line").alias("frequent"))
+
+    # count the frequent lines again, over pages that are mostly other text
+    hashed = known.select("host", F.transform(F.split("text", "\n"), lambda line: F.struct(
+        _line_key(line).alias("key"), F.char_length(F.btrim(line, F.lit(BLANKS))).alias("chars"))).alias("lines"))
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["chars"])
+    repeated = F.filter("lines", lambda line: F.coalesce(F.array_contains("frequent", line["key"]), F.lit(False)))
+    own = (
+        hashed.join(frequent, "host").select("host", repeated.alias("repeated"), chars(F.col("lines")).alias("chars"))
+        .where(2 * chars(F.col("repeated")) <= F.col("chars")).select("host", F.array_distinct("repeated.key").alias("keys"))
+    )
+    # a NULL line counts the pages themselves
+    again = own.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("bigint")))).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
+    own_pages = again.where("line is null").select("host", F.col("with_line").alias("pages"))
+    kept = again.where(F.col("line").isNotNull() & (F.col("with_line") >= min_pages)).join(own_pages, "host")
+    return kept.where(F.col("with_line") > F.lit(ratio) * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("line_keys"))
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.05,
