@@ -4,7 +4,8 @@ Paragraphs are read in windows of words. A logistic regression over sparse word
 each window a licence family or `unknown`; a second regression, fitted on windows held out from the
 first, turns its margin into a calibrated probability that the window is a notice at all. Predictions
 are then confirmed by comparison with the family's notices: enough of a notice's word pairs must
-occur in the window. Training and scoring run on Spark's DataFrame functions.
+occur in the window. Notices that are wrapped over several lines are read in windows that run on
+over line ends. Training and scoring run on Spark's DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ PROSE_ROWS = 2000  # most paragraphs of the corpus that training takes as exampl
 LABELS = ("unknown", *FAMILIES)
 CONFIRMED = 0.6  # share of a notice's word pairs that a window must hold
 WORD = r"[^a-z0-9]+"
+CUES = "licen[cs]e|copyright|rights|permission|redistribution|unauthorized|cc0"  # every notice holds one
+LINES = 10  # most lines that a window runs over
 
 
 def _words(text: str) -> list[str]:
@@ -52,6 +55,32 @@ def paragraph_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     return starts.withColumn("words", F.slice("all_words", F.col("first_word") + 1, F.lit(WINDOW))).drop("all_words")
 
 
+def _pairs(text: str) -> list[str]:
+    words = _words(text)
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
+def wrapped_windows(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Windows over line ends, with the columns of `paragraph_windows`; `paragraph` is the first line.
+
+    One of two lines and one of up to WINDOW words start at each line whose end may lie inside a
+    notice: the words around it are neighbours in one. Lines without letters or digits end a window.
+    """
+    others = [c for c in docs.columns if c != text]
+    lines = F.transform(F.split(F.lower(F.col(text)), "\n"), lambda line: F.filter(F.split(line, WORD), lambda w: w != ""))
+    cut = docs.where(F.lower(F.col(text)).rlike(CUES)).select(*others, lines.alias("lines"))
+    joined = F.transform("lines", lambda line, i: F.struct(
+        i.alias("paragraph"), F.concat_ws(" ", F.get(line, F.size(line) - 1), F.get(F.get("lines", i + 1), F.lit(0))).alias("across"),
+        F.slice("lines", i + 1, F.lit(LINES)).alias("next")))
+    inside = sorted({p for texts in FAMILIES.values() for t in texts for p in _pairs(t)})
+    starts = cut.select(*others, F.explode(F.filter(joined, lambda x: x["across"].isin(inside))).alias("start"))
+    blank = F.array_position(F.transform("start.next", lambda line: F.size(line)), 0).cast("int")
+    block = F.when(blank > 0, F.slice("start.next", F.lit(1), F.greatest(blank - 1, F.lit(1)))).otherwise(F.col("start.next"))
+    widths = F.array_distinct(F.transform(F.array(F.lit(2), F.lit(LINES)), lambda n: F.slice(F.flatten(F.slice(block, F.lit(1), n)), 1, WINDOW)))
+    return starts.where(F.size(F.get("start.next", F.lit(0))) < WINDOW).select(
+        *others, F.col("start.paragraph").alias("paragraph"), F.lit(0).alias("first_word"), F.explode(widths).alias("words"))
+
+
 def _notices(seed: int = 0, copies: int = 30) -> list[tuple[float, list[str]]]:
     """(label, words): notices cut to windows, with words lost, other words around them, or both."""
     rng, out = random.Random(seed), []
@@ -88,10 +117,9 @@ def _with_margin(scored: DataFrame) -> DataFrame:
 def train_license_model(docs: DataFrame, text: str = "text", rows: int = PROSE_ROWS) -> LicenseModel:
     """Fit on notices and on at most `rows` paragraphs of `docs` that share little with any notice."""
     spark = docs.sparkSession
-    cues = F.array(*[F.lit(w) for w in ("license", "licensed", "copyright", "rights", "permission", "redistribution")])
     prose = (
         paragraph_windows(docs.select(F.col(text).alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(rows))
-        .where(~F.arrays_overlap("words", cues)).orderBy(F.xxhash64("words")).limit(rows).select(F.lit(0.0).alias("label"), "words")
+        .where(~F.array_join("words", " ").rlike(CUES)).orderBy(F.xxhash64("words")).limit(rows).select(F.lit(0.0).alias("label"), "words")
     )
     examples = spark.createDataFrame(_notices(), "label double, words array<string>").unionByName(prose)
     examples = examples.withColumn("terms", _terms(F.col("words"))).withColumn("held_out", F.pmod(F.xxhash64("words"), F.lit(5)) == 0).persist()
@@ -117,14 +145,15 @@ def find_licenses(docs: DataFrame, model: LicenseModel, text: str = "text", leas
     """
     new = {"paragraph", "family", "probability", "similarity", "first_word", "words", "terms", "features", "scores", "shares", "best", "margin", "line", "all_words"}
     kept = [c for c in docs.columns if c.lower() not in new and c != text]
-    windows = paragraph_windows(docs.select(*kept, F.col(text))).withColumn("terms", _terms(F.col("words")))
+    texts = docs.select(*kept, F.col(text))
+    windows = paragraph_windows(texts, text).unionByName(wrapped_windows(texts, text)).withColumn("terms", _terms(F.col("words")))
     scored = _with_margin(model.families.transform(windows))
     slope, intercept = float(model.notice.coefficients[0]), float(model.notice.intercept)
     likely = scored.withColumn("probability", 1 / (1 + F.exp(-(slope * F.col("margin")[0] + intercept)))).where(F.col("probability") >= least)
     shares = F.lit(0.0)
-    for family, texts in FAMILIES.items():
+    for family, notices in FAMILIES.items():
         share = lambda pairs: F.size(F.array_intersect("terms", F.array(*[F.lit(p) for p in pairs]))) / F.lit(min(len(pairs), WINDOW - STEP))
-        pairs = [sorted({f"{a} {b}" for a, b in zip(w, w[1:])}) for w in map(_words, texts)]
+        pairs = [_pairs(t) for t in notices]
         shares = F.when(F.col("family") == family, F.greatest(*[share(p) for p in pairs])).otherwise(shares)
     confirmed = likely.withColumn("similarity", F.least(F.lit(1.0), shares)).where(F.col("similarity") >= CONFIRMED)
     return confirmed.select(*kept, "paragraph", "first_word", "family", "probability", "similarity")
