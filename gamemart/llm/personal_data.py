@@ -3,8 +3,8 @@
 The expressions find well-formed e-mail addresses, IP addresses, card and phone numbers. The tagger
 adds the ones that people write differently, such as `jane (at) mail.org` or a phone number without
 its country code. It reads overlapping windows; where windows disagree, the one in which a span lies
-farther from the edge decides. Every kind of span holds a digit or an at sign, so windows without
-either are outside by definition and aren't read.
+farther from the edge decides. Every kind of span holds a digit or an at sign, so only windows that
+hold either, or a part of the address around an at sign, are read.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]")
 CLUE = re.compile(r"[0-9@]|\((?:at|AT)\)")
+DIGIT, AT = re.compile(r"[0-9]"), re.compile(r"@|\((?:at|AT)\)")
+BEFORE_AT = re.compile(r" ?[\w.%+-]*")  # on the reversed text
+AFTER_AT = re.compile(r" ?[\w-]*(?:(?:\.| \(dot\) )[\w-]+)*")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,exact:boolean>>"
 
 
@@ -113,16 +116,26 @@ def train_tagger(examples: int = 3000, seed: int = 0) -> CharTagger:
     return CharTagger(len(KINDS) + 1, seed=seed).fit(*labelled_examples(examples, seed), seed=seed)
 
 
-def _windows(text: str) -> Iterator[int]:
-    """Starts of the windows that hold a digit or an at sign."""
-    step, clue = WINDOW - OVERLAP, CLUE.search(text)
-    after = 0
-    while clue:
-        start = max(after, (clue.start() - WINDOW) // step * step + step, 0)
-        if start <= clue.start():
-            yield start
-            after = start + step
-        clue = CLUE.search(text, max(clue.start(), after))
+def _holding(first: int, last: int) -> range:
+    """Starts of the windows that hold any place from `first` to `last`."""
+    step = WINDOW - OVERLAP
+    return range(max(0, (first - WINDOW) // step * step + step), last + 1, step)
+
+
+def _windows(text: str) -> list[int]:
+    """Starts of the windows that hold a digit, an at sign or a part of the address around one."""
+    starts: set[int] = set()
+    digit = DIGIT.search(text)
+    while digit:
+        own = _holding(digit.start(), digit.start())
+        starts.update(own)
+        digit = DIGIT.search(text, own[-1] + WINDOW - OVERLAP)  # digits before that are in the same windows
+    end = 0
+    for at in AT.finditer(text):
+        before = BEFORE_AT.match(text[end:at.start()][::-1]).end()
+        starts.update(_holding(at.start() - before, AFTER_AT.match(text, at.end()).end() - 1))
+        end = at.end()
+    return sorted(starts)
 
 
 def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[tuple[int, int, int]]]:
