@@ -21,15 +21,22 @@ from gamemart.llm.tables import free_name, read_corpus_table
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its expression in syntax that Java and Python share."""
+    """A kind of secret: its expression in syntax that Java and Python share.
+
+    Matches of `pattern` count only if `whole`, where given, matches them from start to end. A match
+    that fails still uses up its text.
+    """
 
     kind: str
     pattern: str
+    whole: str | None = None
 
 
-# A minimum length inside a greedy run keeps the same matches as filtering after the match.
+ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]%s)"""
+# For the last two, a minimum length inside the greedy run keeps the same matches as filtering after the
+# match. A short assigned value may itself be a keyword, so there the length is checked after the match.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]{12,})"""),
+    Rule("assign", ASSIGNED % "+", ASSIGNED % "{12,}"),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -146,7 +153,8 @@ def _running_totals(numbers: Column, block: int = 512) -> Column:
 
 
 def match_spans(text: Column, rule: Rule, order: int) -> Column:
-    """Array of (start, order, end, kind) for the leftmost matches that don't overlap; ends are exclusive.
+    """Array of (start, order, end, kind) for the leftmost matches that don't overlap and that the rule
+    counts; ends are exclusive.
 
     Positions count code points. They follow from the lengths of the matches and of the text between them.
     """
@@ -156,8 +164,12 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
     def spans(matches: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(matches))
         ends = lambda own: _running_totals(F.zip_with(gaps, own, lambda g, m: g + m))
-        return _let(lengths(matches), lambda own: F.zip_with(ends(own), own, lambda end, n: F.struct(
+        found = _let(lengths(matches), lambda own: F.zip_with(ends(own), own, lambda end, n: F.struct(
             (end - n).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))))
+        if rule.whole is None:
+            return found
+        counted = F.zip_with(found, matches, lambda span, match: F.when(F.rlike(match, F.lit(f"^(?:{rule.whole})$")), span))
+        return F.filter(counted, lambda span: span.isNotNull())
 
     none = F.array().cast("array<struct<start:bigint,order:int,end:bigint,kind:string>>")
     return _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.when(F.size(m) > 0, spans(m)).otherwise(none))
