@@ -9,6 +9,7 @@ and rows find their side of a cut through a broadcast join with that list.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,26 @@ VALUE_BITS = TIE_BITS = 20  # a key is the scaled value, then a hash of the row
 ROUNDS, BUCKETS = 3, 1 << 14  # 3 rounds of 2**14 buckets cover keys of 40 bits
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """The column as a number in sort order: the first six bytes of a string, 0 for NULL."""
+def _shared_bytes(df: DataFrame, names: list[str]) -> dict[str, int]:
+    """How many leading bytes all strings of a column share: those that its minimum and maximum share."""
+    if not names:
+        return {}
+    ends = df.agg(*[f(F.encode(F.col(n), "UTF-8")).alias(f"{e}{i}") for i, n in enumerate(names) for e, f in (("lo", F.min), ("hi", F.max))]).first()
+    return {n: len(os.path.commonprefix([bytes(ends[f"lo{i}"] or b""), bytes(ends[f"hi{i}"] or b"")])) for i, n in enumerate(names)}
+
+
+def _number(df: DataFrame, name: str, shared: int = 0) -> Column:
+    """The column as a number in sort order: six bytes of a string after the `shared` first ones, 0 for NULL."""
     if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)), 12, "0")
+        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), shared + 1, 6)), 12, "0")
         return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(0.0))
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
 
 def _keyed(df: DataFrame, dimensions: list[str], row_id: list[str]) -> DataFrame:
     """Add one whole-number key `k<i>` per dimension, scaled over the table's range."""
-    numbered = df.select("*", *[_number(df, d).alias(f"k{i}") for i, d in enumerate(dimensions)])
+    shared = _shared_bytes(df, [d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)])
+    numbered = df.select("*", *[_number(df, d, shared.get(d, 0)).alias(f"k{i}") for i, d in enumerate(dimensions)])
     ends = numbered.agg(*[f(f"k{i}").alias(f"{n}{i}") for i in range(len(dimensions)) for n, f in (("lo", F.min), ("hi", F.max))]).first()
     tie = F.pmod(F.xxhash64(*row_id), F.lit(1 << TIE_BITS))
     for i in range(len(dimensions)):
