@@ -289,7 +289,7 @@ def create_star_tables(spark: SparkSession, delivered: dict[str, DataFrame], loc
     """Drop and create the eight star tables, empty, with the delivered columns and types.
 
     The sales fact takes the feed's columns without `loaded_at`. Returns one row per table and
-    column with its position, type and nullability as the catalog records them.
+    column with its position and type as the catalog records them, and its declared nullability.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     rows = []
@@ -304,9 +304,9 @@ def create_star_tables(spark: SparkSession, delivered: dict[str, DataFrame], loc
         comment = schemas.TABLE_COMMENTS[table].replace("'", "\\'")
         spark.sql(f"CREATE TABLE {database}.{table} ({cols}) USING parquet COMMENT '{comment}' "
                   f"LOCATION '{location}/{table}'")
-        # Parquet tables in the session catalog do not keep NOT NULL; report the declared columns,
+        # Parquet tables in the session catalog do not keep NOT NULL; report the declared nullability,
         # which the integrity checks enforce.
-        for i, f in enumerate(fields, start=1):
+        for i, f in enumerate(spark.table(f"{database}.{table}").schema.fields, start=1):
             rows.append((table, f.name, i, f.dataType.simpleString(), f.name not in NOT_NULL_COLUMNS[table]))
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, nullable boolean")
 
@@ -372,8 +372,9 @@ def run_sales_fact_reload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_star_tables_create(spark: SparkSession, base: str) -> DataFrame:
-    delivered = {n: read_table(spark, base, n) for n in ("publishers", "developers", "genres", "platforms",
-                                                          "countries", "games", "game_genres", "game_sales")}
+    """Create the star tables with the columns and types that the delivered files have."""
+    delivered = {n: spark.read.parquet(f"{base.rstrip('/')}/{n}.parquet") for n in (
+        "publishers", "developers", "genres", "platforms", "countries", "games", "game_genres", "game_sales")}
     return create_star_tables(spark, delivered, work_folder(spark, "star_tables"))
 
 

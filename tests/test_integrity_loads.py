@@ -176,6 +176,17 @@ def test_seed_and_create(spark):
     assert spark.table("gamemart_test.games").count() == 0
 
 
+def test_created_tables_follow_the_delivered_files(spark):
+    base = _fresh("delivered")
+    for name in ("publishers", "developers", "genres", "platforms", "countries", "games", "game_genres", "game_sales"):
+        df = read_table(spark, sf_dir("sf0.001"), name).limit(1)
+        if name == "platforms":
+            df = df.withColumn("launch_year", df.launch_year.cast("smallint"))
+        df.write.parquet(f"{base}/{name}.parquet")
+    types = {(r.table_name, r.column_name): r.data_type for r in loads.run_star_tables_create(spark, base).collect()}
+    assert types["platforms", "launch_year"] == "smallint"
+
+
 def test_compaction_keeps_rows_and_reads_one_version(spark):
     wh = Warehouse.empty(spark, _fresh("compact"))
     for i in range(3):
