@@ -7,6 +7,9 @@ always lines up with a copy in a document. Four 16-bit blocks index the items: t
 within a distance of 11 bits agree on some block up to 2 bits, and the index lists all such
 neighbours, so no fingerprint within the radius is missed. Candidates are then compared exactly:
 the weighted Jaccard similarity of 5-word shingles between the item and the best aligned passage.
+
+Fingerprints miss some passages that were rewritten in one place. A passage that reaches a similarity
+holds at least that share of the item's shingles, so stretches of text that do are compared as well.
 """
 
 from __future__ import annotations
@@ -39,6 +42,15 @@ def _words(text: bytes | None) -> np.ndarray:
     return word_hashes((text or b"").translate(None, IGNORED))
 
 
+def _runs(words: np.ndarray) -> np.ndarray:
+    """The hash of each 5-word shingle, in order."""
+    count = max(0, len(words) - SHINGLE + 1)
+    total = np.zeros(count, dtype=U64)
+    for i in range(SHINGLE):
+        total = total * U64(0x9E3779B97F4A7C15) + words[i:i + count]
+    return total
+
+
 def vote_sums(words: np.ndarray) -> np.ndarray:
     """Running totals, for each of 64 bits, of the word pairs whose hash sets the bit.
 
@@ -107,6 +119,15 @@ class Benchmark:
                 known.prints += own.tolist()
                 known.owners += [(number, start)] * len(own)
         self.classes = [c.finish() for c in classes.values()]
+        own = [_runs(words) for _, words in self.items]
+        self.counts = [Counter(runs.tolist()) for runs in own]
+        self.sizes = np.array([len(runs) for runs in own], dtype=np.int64)
+        distinct = [np.unique(runs) for runs in own]
+        keys = np.concatenate([*distinct, np.empty(0, dtype=U64)])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.holders = keys[order], np.repeat(np.arange(len(own)), [len(d) for d in distinct])[order]
+        self.known = np.zeros(1 << 20, dtype=bool)  # by the first 20 bits, to look up few shingles of a text
+        self.known[(keys >> U64(44)).astype(np.int64)] = True
 
     @staticmethod
     def _shingles(words: np.ndarray) -> Counter:
@@ -118,6 +139,50 @@ class Benchmark:
         one, two = self.shingles[number], self._shingles(words)
         return (one & two).total() / max(1, (one | two).total())
 
+    def stretches(self, runs: np.ndarray, owner: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:
+        """(text number, item number, first start, last start) of passages that hold enough of an item's shingles."""
+        places = np.flatnonzero(self.known[(runs >> U64(44)).astype(np.int64)])
+        places = places[owner[places] == owner[places + SHINGLE - 1]]
+        low = np.searchsorted(self.keys, runs[places])
+        found = np.searchsorted(self.keys, runs[places], side="right") - low
+        numbers = self.holders[np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())]
+        places = np.repeat(places, found)
+        order = np.lexsort((places, numbers))
+        places, numbers = places[order], numbers[order]
+        last = np.arange(len(places)) + np.ceil(least * self.sizes[numbers] - 1e-9).astype(np.int64).clip(1) - 1
+        first = np.flatnonzero(last < len(places))
+        last = last[first]
+        enough = (numbers[first] == numbers[last]) & (owner[places[first]] == owner[places[last]]) & (places[last] - places[first] < self.sizes[numbers[first]])
+        first, last = first[enough], last[enough]
+        now = None
+        for text, number, a, b in zip(*(x.tolist() for x in (owner[places[first]], numbers[first], places[last] - self.sizes[numbers[first]] + 1, places[first]))):
+            if now and now[:2] == (text, number) and a <= now[3] + 1:
+                now = (text, number, now[2], b)
+            else:
+                if now:
+                    yield now
+                now = (text, number, a, b)
+        if now:
+            yield now
+
+    def best_start(self, number: int, runs: list[int], first: int, last: int) -> tuple[float, int]:
+        """(similarity, start) of the passage most like the item among those that start from `first` to `last`."""
+        item, size = self.counts[number], int(self.sizes[number])
+        held = Counter(runs[first:first + size])
+        both, count, best = (item & held).total(), held.total(), (0.0, first)
+        for start in range(first, last + 1):
+            best = max(best, (both / (size + count - both), start), key=lambda x: x[0])
+            if start < len(runs):
+                both -= held[runs[start]] <= item[runs[start]]
+                held[runs[start]] -= 1
+                count -= 1
+            if start + size < len(runs):
+                added = runs[start + size]
+                held[added] += 1
+                both += held[added] <= item[added]
+                count += 1
+        return best
+
     def hits(self, words: np.ndarray, owner: np.ndarray, least: float) -> dict[tuple[int, int], tuple[float, int]]:
         """{(text number, item number): (similarity, first word)} over texts laid end to end."""
         places: dict[tuple[int, int], set[int]] = defaultdict(set)
@@ -127,8 +192,19 @@ class Benchmark:
                 for start, n in {*zip((windows * c.step).tolist(), prints.tolist())}:
                     number, offset = c.owners[n]
                     places[int(owner[start]), number].add(start - offset)
-        best = {}
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        runs = _runs(words)
+        for text, number, first, last in self.stretches(runs, owner, least):
+            low, high = np.searchsorted(owner, (text, text + 1)).tolist()
+            first = max(first, low)
+            end = min(last + int(self.sizes[number]), high - SHINGLE + 1)
+            score, start = self.best_start(number, runs[first:end].tolist(), 0, last - first)
+            if score >= least and score > best.get((text, number), (0.0, 0))[0]:
+                best[text, number] = (score, first + start - low)
+        whole = set(best)
         for (text, number), starts in places.items():
+            if (text, number) in whole:  # its best passage is known
+                continue
             size = len(self.items[number][1])
             low, high = np.searchsorted(owner, (text, text + 1))
             for start in starts:
