@@ -27,10 +27,6 @@ def ratio_half_up(num: str | Column, den: str | Column, places: int = 2, dtype:
     return F.round(safe_ratio(num, den), places).cast(dtype)
 
 
-def as_decimal(c: str | Column, dtype: str = "decimal(38,18)") -> Column:
-    return col(c).cast(dtype)
-
-
 def sum_revenue(c: str | Column = "revenue_usd") -> Column:
     """Sum of money, NULLs skipped, typed decimal(24,2)."""
     return F.sum(col(c)).cast(REVENUE_SUM)

@@ -4,48 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 # Columns of a delivered sale, in the order used to break ties between copies loaded at the same time.
 SALE_COLUMNS = ("game_id", "platform_id", "country_id", "sale_date", "units_sold", "revenue_usd")
 
-def ntz_micros(c: F.Column) -> F.Column:
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
+def earliest_copies(sales: DataFrame) -> DataFrame:
+    """One row per `sale_id` with all delivered columns: its earliest-loaded copy.
 
-def copy_key() -> F.Column:
-    """Order of the copies of one sale as one bigint: earliest `loaded_at` first and, at the same
-    microsecond, a copy without revenue before one with it. Used by every job that keeps one copy
-    per `sale_id`, so they all keep the same one."""
-    return ntz_micros(F.col("loaded_at")) * 4 + F.when(F.col("revenue_usd").isNull(), 0).otherwise(2)
+    Of copies loaded at the same time the smallest counts, compared column by column with NULLs
+    first, so the choice never depends on the order of the feed. Repeats are dropped before the shuffle,
+    which is keyed on `sale_id` and so spreads evenly however skewed the games are.
+    """
+    first = [c for c in ("loaded_at", *SALE_COLUMNS) if c in sales.columns]
+    order = [*first, *[c for c in sales.columns if c not in (*first, "sale_id")]]
+    return sales.groupBy("sale_id").agg(F.min(F.struct(*order)).alias("_copy")).select(
+        *[F.col(c) if c == "sale_id" else F.col(f"_copy.{c}") for c in sales.columns])
 
 
 def distinct_sales(sales: DataFrame, *columns: str) -> DataFrame:
-    """One row per `sale_id` with the named columns, taken from its first copy by `copy_key`.
-
-    Copies of a sale agree on everything but `loaded_at`; choosing by a total order keeps
-    results deterministic when they do not, and across task retries. Each column is picked with
-    `min_by(column, key)` on a bigint key, which runs as a partial hash aggregate keyed on
-    `sale_id`: repeats are dropped map-side, only the projected columns travel through the
-    shuffle, and `sale_id` spreads evenly however skewed the games are. A clean fact without
-    `loaded_at` (one row per sale already) is only projected.
+    """One row per `sale_id` with the named columns, taken from its copy in `earliest_copies`.
+
+    A clean fact without `loaded_at` (one row per sale already) is only projected.
     """
     keep = [c for c in columns if c != "sale_id"]
     if "loaded_at" not in sales.columns:
         return sales.select("sale_id", *keep)
     if not keep:
         return sales.select("sale_id").distinct()
-    keyed = sales.select("sale_id", *keep, copy_key().alias("_key"))
-    return keyed.groupBy("sale_id").agg(*[F.min_by(c, "_key").alias(c) for c in keep])
-
-
-def earliest_copies(sales: DataFrame) -> DataFrame:
-    """One row per `sale_id` with all delivered columns, `loaded_at` included, chosen by `copy_key`."""
-    cols = [c for c in sales.columns if c != "sale_id"]
-    keyed = sales.withColumn("_key", copy_key())
-    return keyed.groupBy("sale_id").agg(*[F.min_by(c, "_key").alias(c) for c in cols])
+    return earliest_copies(sales).select("sale_id", *keep)
 
 
 def month_start(col: str | F.Column) -> F.Column:
@@ -56,8 +44,3 @@ def month_start(col: str | F.Column) -> F.Column:
 def quarter_start(col: str | F.Column) -> F.Column:
     """First day of the calendar quarter of a date column, as a date."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "quarter")
-
-
-def window_all() -> Window:
-    """An unpartitioned window; only applied to results whose size is bounded by a dimension."""
-    return Window.partitionBy()

@@ -191,10 +191,14 @@ def genre_set(genres: Column) -> Column:
     return F.array_sort(F.array_distinct(cleaned))
 
 
+def listed_price(price_initial: Column) -> Column:
+    """List price in cents to dollars, exactly; NULL when no price is given."""
+    return (price_initial.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(10,2)")
+
+
 def base_price(price_initial: Column) -> Column:
     """List price in cents to dollars, exactly; 0.00 when no price is given."""
-    dollars = (price_initial.cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(10,2)")
-    return F.coalesce(dollars, F.lit(0).cast("decimal(10,2)"))
+    return F.coalesce(listed_price(price_initial), F.lit(0).cast("decimal(10,2)"))
 
 
 def app_fields(winners: DataFrame) -> DataFrame:
@@ -211,13 +215,17 @@ def app_fields(winners: DataFrame) -> DataFrame:
     )
 
 
-def review_scores(reviews_raw: DataFrame) -> DataFrame:
-    """Per app id: 100 * positive / total from its earliest parseable summary (larger total on ties),
-    rounded half to even; NULL for no reviews or more positives than reviews."""
+def review_scores(reviews_raw: DataFrame, latest: bool = False) -> DataFrame:
+    """Per app id: 100 * positive / total from its earliest parseable summary, or its latest one
+    (larger total on ties, then more positives), rounded half to even; NULL for no reviews or more
+    positives than reviews."""
     parsed = parse_review_summaries(reviews_raw)
-    first = parsed.groupBy("appid").agg(
-        F.min_by(F.struct("total_reviews", "total_positive"), F.struct("fetched_at", -F.col("total_reviews"))).alias("_s")
-    )
+    counts = F.struct("total_reviews", "total_positive")
+    if latest:
+        chosen = F.max_by(counts, F.struct("fetched_at", "total_reviews", "total_positive"))
+    else:
+        chosen = F.min_by(counts, F.struct("fetched_at", -F.col("total_reviews"), -F.col("total_positive")))
+    first = parsed.groupBy("appid").agg(chosen.alias("_s"))
     total = F.col("_s.total_reviews")
     positive = F.col("_s.total_positive")
     pct = F.bround(F.try_divide(positive.cast("decimal(20,0)") * F.lit(100), total.cast("decimal(20,0)")), 2)

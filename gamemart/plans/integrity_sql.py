@@ -68,8 +68,8 @@ UNION ALL SELECT 'countries', CAST(COUNT(*) AS BIGINT), COUNT(*) > 0 FROM countr
 """
 
 FIRST_COPIES = (
-    "f AS (SELECT * FROM game_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at, "
-    "revenue_usd IS NOT NULL, game_id, platform_id, country_id, sale_date, units_sold, revenue_usd) = 1)"
+    "f AS (SELECT * FROM game_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at NULLS FIRST, "
+    "game_id NULLS FIRST, platform_id NULLS FIRST, country_id NULLS FIRST, sale_date NULLS FIRST, units_sold NULLS FIRST, revenue_usd NULLS FIRST) = 1)"
 )
 
 SALES_TOTALS_SQL = f"""

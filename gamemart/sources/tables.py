@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gamemart import schemas
+from gamemart.session import work_folder
 
 
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -16,9 +17,11 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with the declared schema of a delivered table."""
-    return spark.createDataFrame([], schemas.INPUT_SCHEMAS[name])
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once below the shared checkpoint folder and read it back, for steps that use it several times."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,9 @@ class Warehouse:
         if self._log is None or refresh:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*/*.json").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
         return self._log
@@ -66,7 +68,7 @@ class Warehouse:
         for record in log if log is not None else self.log():
             change = (record["changes"] or {}).get(table)
             if change == "attach":
-                paths = [record["info"][f"path:{table}"]]
+                paths = record["info"][f"path:{table}"].split("\n")
             elif change == "replace":
                 paths = [self._folder(table, record["version"])]
             elif change == "append":
@@ -85,7 +87,7 @@ class Warehouse:
             # The table folder is the base path, so version (and any data partition) folders are
             # partition levels; only the declared columns are kept.
             parts.append(self.spark.read.option("basePath", f"{self.root}/{table}").schema(schema).parquet(*own))
-        parts.extend(self.spark.read.schema(schema).parquet(p) for p in outside)
+        parts.extend(self.spark.read.schema(schema).parquet(p) for p in outside)  # each may have partitions of its own
         df = parts[0].select(*schema.fieldNames())
         for p in parts[1:]:
             df = df.unionByName(p.select(*schema.fieldNames()))
@@ -163,6 +165,26 @@ class Warehouse:
         return self.commit({table: ("replace", rows)}, {"load": "compact"},
                            partition_by={table: partition_by} if partition_by else None)
 
+    def branch(self, root: str) -> "Warehouse":
+        """A new warehouse at `root` that starts from this one's current tables, read in place.
+
+        Loads into the branch stay invisible here until `adopt` takes over their result.
+        """
+        tables = {t for record in self.log() for t in record["changes"] or {}}
+        return Warehouse.attach(self.spark, root, {t: "\n".join(paths) for t in tables if (paths := self.paths(t))})
+
+    def adopt(self, branch: "Warehouse", tables: list[str], expected: int, info: dict[str, str] | None = None) -> int:
+        """Switch readers of `tables` to the branch's current rows at once, in one log record.
+
+        `expected` is the version that the branch started from; a load committed since then would be lost,
+        so the switch is refused.
+        """
+        if self.version(refresh=True) != expected:
+            raise RuntimeError("another writer committed to the warehouse meanwhile; the tables are unchanged")
+        paths = {f"path:{t}": "\n".join(branch.paths(t)) for t in tables}
+        self.publish(expected + 1, dict.fromkeys(tables, "attach"), {**(info or {}), **paths})
+        return expected + 1
+
     @classmethod
     def empty(cls, spark: SparkSession, root: str) -> "Warehouse":
         """A new warehouse at a folder that does not exist yet: version 0, no tables."""

@@ -3,9 +3,8 @@
 Both jobs read the landing folder with Structured Streaming and apply each micro-batch with
 `foreachBatch` as one warehouse commit tagged with the batch's epoch. A restarted query replays
 the epochs its checkpoint has not marked done; an epoch already committed is skipped, so
-every batch takes effect exactly once. Seen sales are kept partitioned by sale month, and a
-batch only reads the months it touches (partition pruning), so the per-batch cost follows the
-batch, not the history.
+every batch takes effect exactly once. The ids of seen sales are kept in buckets by their hash, as a
+later copy may name another month. A batch reads no column but the ids, of the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from pyspark.sql import types as T
 from gamemart import schemas
 from gamemart.operators.sales import SALE_COLUMNS
 from gamemart.session import work_folder
+from gamemart.sources.seen_sales import SEEN_SCHEMA, unseen_sales
 from gamemart.sources.warehouse import Warehouse
 
 CLEAN_SCHEMA = T.StructType([*schemas.GAME_SALES.fields, T.StructField("sale_month", schemas.DATE)])
-SEEN_SCHEMA = "sale_id bigint, sale_month date"
 TOTALS_SCHEMA = ("platform_id bigint, month date, total_units bigint, total_revenue decimal(24,2), late_sales bigint")
 
 
@@ -51,17 +50,8 @@ def first_copies(batch: DataFrame) -> DataFrame:
     )
 
 
-def _unseen(wh: Warehouse, table: str, firsts: DataFrame) -> DataFrame:
-    """Rows of `firsts` whose sale_id is not yet in `table`, reading only the batch's months."""
-    months = [r[0] for r in firsts.select("sale_month").distinct().collect()]
-    seen = wh.read(table, schema=_schema_of(table)).where(F.col("sale_month").isin(months)).select("sale_id", "sale_month")
-    return firsts.join(seen, ["sale_id", "sale_month"], "left_anti")
-
-
-def _schema_of(table: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return CLEAN_SCHEMA if table == "clean_sales" else _parse_datatype_string(SEEN_SCHEMA)
+def _schema_of(table: str) -> T.StructType:
+    return CLEAN_SCHEMA if table == "clean_sales" else SEEN_SCHEMA
 
 
 # ---------------------------------------------------------------- de-duplication
@@ -69,16 +59,20 @@ def _schema_of(table: str):
 def _compact_now(wh: Warehouse, table: str, every: int) -> None:
     """Rewrite an append-only stream table as one version once it spans `every` versions."""
     if every and len(wh.paths(table)) >= every:
-        wh.compact(table, schema=_schema_of(table), partition_by=["sale_month"])
+        wh.compact(table, schema=_schema_of(table), partition_by=["bucket" if table == "seen_sales" else "sale_month"])
 
 
 def dedup_batch(wh: Warehouse, batch: DataFrame, epoch: int, compact_every: int = 100) -> None:
     """Append the batch's first copies of sales not yet in the clean table."""
     if _done(wh, epoch):
         return
-    new = _unseen(wh, "clean_sales", first_copies(batch))
-    wh.commit({"clean_sales": ("append", new)}, {"epoch": str(epoch)}, partition_by={"clean_sales": ["sale_month"]})
+    stage = f"{wh.root}/_staging/v={wh.version(refresh=True) + 1:08d}/new"
+    unseen_sales(wh, first_copies(batch)).write.mode("overwrite").parquet(stage)
+    new = wh.spark.read.parquet(stage)
+    wh.commit({"clean_sales": ("append", new.drop("bucket")), "seen_sales": ("append", new.select("sale_id", "bucket"))}, {"epoch": str(epoch)},
+              partition_by={"clean_sales": ["sale_month"], "seen_sales": ["bucket"]})
     _compact_now(wh, "clean_sales", compact_every)
+    _compact_now(wh, "seen_sales", compact_every)
 
 
 def stream_dedup(spark: SparkSession, source: str, root: str, max_files: int = 1, compact_every: int = 100) -> DataFrame:
@@ -104,7 +98,9 @@ def totals_batch(wh: Warehouse, batch: DataFrame, epoch: int, lateness_days: int
     """Add the batch's new sales to the platform-month totals; late sales only count as late."""
     if _done(wh, epoch):
         return
-    new = _unseen(wh, "seen_sales", first_copies(batch))
+    stage = f"{wh.root}/_staging/v={wh.version(refresh=True) + 1:08d}/new"
+    unseen_sales(wh, first_copies(batch)).write.mode("overwrite").parquet(stage)
+    new = wh.spark.read.parquet(stage)
     late = F.col("loaded_at") >= late_cutoff(F.col("sale_date"), lateness_days).cast("timestamp_ntz")
     timely = ~late
     delta = new.groupBy("platform_id", F.col("sale_month").alias("month")).agg(
@@ -129,10 +125,10 @@ def totals_batch(wh: Warehouse, batch: DataFrame, epoch: int, lateness_days: int
         F.col("n").cast("bigint").alias("_timely"),
     )
     wh.commit(
-        {"seen_sales": ("append", new.select("sale_id", "sale_month")),
+        {"seen_sales": ("append", new.select("sale_id", "bucket")),
          "platform_month_totals": ("replace", totals)},
         {"epoch": str(epoch)},
-        partition_by={"seen_sales": ["sale_month"]},
+        partition_by={"seen_sales": ["bucket"]},
     )
     _compact_now(wh, "seen_sales", compact_every)
 

@@ -8,6 +8,8 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from gamemart import schemas
+from gamemart.operators.sales import distinct_sales, earliest_copies
 from gamemart.plans import dashboard, fact_reports, measures
 from gamemart.sources.warehouse import Warehouse
 from tests.edge import edge_tables
@@ -106,3 +108,15 @@ def test_matrix_under_a_genre_filter_counts_each_sale_once(db):
 def test_developer_and_title_slicers(db):
     assert measures.sliced_sales(db, measures.SalesFilter(developers=("Dev",), titles=("Beta",))).count() == 2
     assert measures.sliced_sales(db, measures.SalesFilter(developers=("Other",))).count() == 0
+
+
+def test_tied_copies_are_settled_whatever_the_order_of_the_feed(spark):
+    day, loaded = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    rows = [
+        (1, 5, 2, 1, day, 3, None, loaded), (1, 5, 1, 9, day, 7, D("7.00"), loaded), (1, 5, 1, 9, day, 7, None, loaded), (1, 4, 1, 1, day, 1, D("1.00"), loaded + dt.timedelta(days=1)),
+        (2, 5, 1, 1, day, 4, D("4.00"), loaded), (2, 5, 1, 1, day, 2, D("9.00"), loaded),
+    ]
+    for order in (rows, rows[::-1], rows[3:] + rows[:3]):
+        feed = spark.createDataFrame(order, schemas.INPUT_SCHEMAS["game_sales"]).repartition(3)
+        assert sorted(map(tuple, earliest_copies(feed).collect())) == [rows[2], rows[5]]
+        assert sorted(map(tuple, distinct_sales(feed, "platform_id", "units_sold").collect())) == [(1, 1, 7), (2, 1, 2)]

@@ -133,3 +133,10 @@ def test_streams_compact_state_without_changing_results(spark):
     assert len(Warehouse(spark, root).paths("clean_sales")) < 4
     assert clean.count() == feed.select("sale_id").distinct().count()
     assert clean.exceptAll(earliest_copies(feed).select(*clean.columns)).count() == 0
+
+
+def test_streams_keep_a_sale_once_whatever_month_its_copies_name(spark):
+    feed = read_table(spark, sf_dir("odd"), "game_sales")
+    source = _landing(spark, feed, 3)
+    clean = sales_stream.stream_dedup(spark, source, tempfile.mkdtemp(prefix="gamemart-once-") + "/wh")
+    assert clean.count() == feed.select("sale_id").distinct().count()
