@@ -1,11 +1,14 @@
 """Remove lines that a site repeats on many of its pages: menus, footers, notices.
 
 A line is boilerplate on a host when the pages that contain it make up more than `ratio` of the
-host's pages. Where one page has many copies, that holds for each of its lines too. So the rule must
-also hold among the pages that have mostly text of their own: menus occur there, the text of a copied
-page doesn't, and its copies keep it. Lines are compared after trimming white space, by 64-bit hash. Counting combines
-map-side, so a host with a third of all pages only adds partial counts. The boilerplate list of a
-host holds at most (mean distinct lines per page) / ratio entries, whatever the host's size.
+host's pages. Where one page has many copies, that holds for each of its lines too. So pages only count if they
+have words of their own, which stand in no frequent line: a menu occurs on such pages, however little else they
+hold, while a copy, exact or slightly changed, adds next to nothing to the frequent lines and keeps its text.
+
+Lines are compared after trimming white space, by 64-bit hash. Counting combines map-side, so a host with a
+third of all pages only adds partial counts. The lists of a host hold at most (mean distinct lines per page) / ratio
+lines, whatever its size. They are stored before pages meet them: Spark then knows their size, and sends them to the
+pages if they are small or else splits the pages of a large host over several tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamemart.llm.tables import free_name, read_corpus_table
+from gamemart.llm.tables import free_name, read_corpus_table, stage
 
 BLANKS = " \t\r\f\v"
 
@@ -24,42 +27,45 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
+def _words(text: Column) -> Column:
+    """Hashes of the distinct words of a text."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, r"\s+"), lambda word: word != ""), lambda word: F.xxhash64(word)))
+
+
 def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.05,
-                      min_pages: int = 5) -> DataFrame:
+                      min_pages: int = 3, own_words: float = 1 / 7) -> DataFrame:
     """One row per host that has boilerplate: `host` and `line_keys`, the hashes of those lines.
 
-    A line counts once per page. Lines on fewer than `min_pages` pages are kept even on small
-    hosts, where one page is already a large share. Pages without a host belong to no site. Pages
-    whose text is mostly frequent lines don't make a line boilerplate: they may be copies of a page.
+    A line counts once per page, and only on pages that have a share of at least `own_words` of their distinct
+    words outside all frequent lines. The default is what texts differ in at least whose 5-word shingles are less
+    than 75% alike. Lines on fewer than `min_pages` pages are kept even on small hosts, where one page is already a
+    large share. Pages without a host belong to no site.
     """
     known = pages.select(F.col(host).alias("host"), F.col(text).alias("text")).where(F.col("host").isNotNull())
     totals = known.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    lines = known.select("host", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
-    counts = (
-        lines.where(F.col("line").isNotNull()).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
-        .where(F.col("with_line") >= min_pages)
-    )
-    common = counts.join(totals, "host").where(F.col("with_line") > F.lit(ratio) * F.col("pages"))
-    frequent = common.groupBy("host").agg(F.collect_set("line").alias("frequent"))
-
-    # count the frequent lines again, over pages that are mostly other text
-    hashed = known.select("host", F.transform(F.split("text", "\n"), lambda line: F.struct(
-        _line_key(line).alias("key"), F.char_length(F.btrim(line, F.lit(BLANKS))).alias("chars"))).alias("lines"))
-    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["chars"])
-    repeated = F.filter("lines", lambda line: F.coalesce(F.array_contains("frequent", line["key"]), F.lit(False)))
-    own = (
-        hashed.join(frequent, "host").select("host", repeated.alias("repeated"), chars(F.col("lines")).alias("chars"))
-        .where(2 * chars(F.col("repeated")) <= F.col("chars")).select("host", F.array_distinct("repeated.key").alias("keys"))
-    )
+    keys = F.filter(F.array_distinct(F.transform(F.split("text", "\n"), _line_key)), lambda key: key.isNotNull())
+    counts = known.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
+    common = counts.where(F.col("with_line") >= min_pages).join(totals, "host").where(F.col("with_line") > F.lit(ratio) * F.col("pages"))
+    frequent = stage(common.groupBy("host").agg(F.collect_set("line").alias("frequent")), "frequent_lines")
+
+    # the words of the frequent lines, from one page that has each
+    met = known.join(frequent, "host").select("host", F.explode(F.filter(F.split("text", "\n"), lambda line: F.array_contains("frequent", _line_key(line)))).alias("line"))
+    one = met.groupBy("host", _line_key(F.col("line")).alias("key")).agg(F.min("line").alias("line"))
+    words = one.select("host", F.explode(_words(F.col("line"))).alias("word")).groupBy("host").agg(F.collect_set("word").alias("known_words"))
+    lists = stage(frequent.join(words, "host"), "frequent_words")
+
+    # count the frequent lines again, over pages with words of their own
+    page = known.join(lists, "host").select("host", F.array_intersect("frequent", keys).alias("keys"), _words(F.col("text")).alias("words"), "known_words")
+    own = page.where((F.size("keys") == 0) | (F.size(F.array_except("words", "known_words")) >= F.lit(own_words) * F.size("words")))
     # a NULL line counts the pages themselves
     again = own.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("bigint")))).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
     own_pages = again.where("line is null").select("host", F.col("with_line").alias("pages"))
     kept = again.where(F.col("line").isNotNull() & (F.col("with_line") >= min_pages)).join(own_pages, "host")
-    return kept.where(F.col("with_line") > F.lit(ratio) * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("line_keys"))
+    return stage(kept.where(F.col("with_line") > F.lit(ratio) * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("line_keys")), "boilerplate")
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.05,
-                     min_pages: int = 5, dropped_col: str = "n_dropped_lines") -> DataFrame:
+                     min_pages: int = 3, dropped_col: str = "n_dropped_lines") -> DataFrame:
     """`pages` with boilerplate lines removed from `text`, and the number removed in `dropped_col`.
 
     Every page stays, in its own row, even when all its lines go (its text is then empty). A NULL
