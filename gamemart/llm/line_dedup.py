@@ -58,7 +58,7 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
     page = known.join(lists, "host").select("host", F.array_intersect("frequent", keys).alias("keys"), _words(F.col("text")).alias("words"), "known_words")
     own = page.where((F.size("keys") == 0) | (F.size(F.array_except("words", "known_words")) >= F.lit(own_words) * F.size("words")))
     # a NULL line counts the pages themselves
-    again = own.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("bigint")))).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
+    again = stage(own.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("bigint")))).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line")), "lines_on_own_pages")
     own_pages = again.where("line is null").select("host", F.col("with_line").alias("pages"))
     kept = again.where(F.col("line").isNotNull() & (F.col("with_line") >= min_pages)).join(own_pages, "host")
     return stage(kept.where(F.col("with_line") > F.lit(ratio) * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("line_keys")), "boilerplate")
