@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from gamemart.functions.dates import parse_release_date
 from gamemart.plans import catalogue as cat
-from gamemart.plans.integrity import IntegrityError, require_no_violations
+from gamemart.plans.integrity import IntegrityError, require_clean_audit, require_no_violations
 from gamemart.session import work_folder
 from gamemart.sources.tables import StarTables, read_table, stage_table
 from gamemart.sources.warehouse import Warehouse
@@ -83,8 +83,10 @@ def refresh_catalogue(wh: Warehouse, app_details_raw: DataFrame, review_summarie
 
     A field that the latest response lacks keeps its stored value. Companies and genres are matched by exact name and
     added when missing. Games keep their ids and load times. Genre links change only for games whose
-    response lists genres. All tables change in one commit, or none does if a check fails.
+    response lists genres. All tables change in one commit, or none does if a check fails or the last
+    audit of the warehouse found violations.
     """
+    require_clean_audit(wh)
     db = wh.star()
     latest = latest_listing(listed_responses(app_details_raw)).join(cat.review_scores(review_summaries_raw, latest=True), "appid", "full")
     known = db.games.select("game_id", F.col("steam_appid").alias("appid")).where("appid is not null")

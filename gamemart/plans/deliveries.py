@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from gamemart.operators.sales import SALE_COLUMNS, earliest_copies, month_start
 from gamemart.operators.skew import hot_keys
-from gamemart.plans.integrity import require_dimensions
+from gamemart.plans.integrity import require_clean_audit, require_dimensions
 from gamemart.plans.loads import sale_rejection
 from gamemart.session import work_folder
 from gamemart.sources.seen_sales import unseen_sales
@@ -30,8 +30,10 @@ def load_deliveries(db: StarTables, wh: Warehouse, until: dt.date | None = None)
     A delivery is what arrived on one date, and deliveries load in that order, so the first copy of a sale decides and
     later ones are repeats. Rows of earlier deliveries aren't read again: only the ids of the sales they held.
     Fact, quarantine, ids and ledger change in one commit, so a stopped run leaves nothing behind and the
-    next one starts from the same delivery. Fails before any write when games, platforms or countries is empty.
+    next one starts from the same delivery. Fails before any write when games, platforms or countries is empty, or
+    when the warehouse's last audit found violations.
     """
+    require_clean_audit(wh)
     require_dimensions(db)
     loaded = wh.read("delivery_ledger", schema=LEDGER).agg(F.max("delivery_date")).first()[0]
     rows = db.sales

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamemart.operators.sales import distinct_sales
 from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.session import work_folder
 from gamemart.sources.tables import StarTables, load_star
+from gamemart.sources.warehouse import Warehouse
 
 # Delivered table names in check order; the sales feed is checked as delivered.
 TABLES = ("publishers", "developers", "genres", "platforms", "countries", "games", "game_genres", "game_sales")
@@ -182,6 +184,21 @@ def require_no_violations(violations: DataFrame, what: str) -> None:
         raise IntegrityError(f"{what}: violations found, nothing written; first: {sample}")
 
 
+AUDIT_SCHEMA = T.StructType([*[T.StructField(c, T.StringType()) for c in ("table_name", "rule", "columns")], T.StructField("violations", T.LongType())])
+
+
+def store_audit(db: StarTables, wh: Warehouse) -> DataFrame:
+    """Audit the tables and keep the result in the warehouse, where later loads look it up."""
+    wh.commit({"integrity_audit": ("replace", integrity_audit(db))}, {"load": "integrity_audit"})
+    return wh.read("integrity_audit", schema=AUDIT_SCHEMA)
+
+
+def require_clean_audit(wh: Warehouse) -> None:
+    """Fail when the warehouse's last audit found violations. A warehouse that was never audited passes."""
+    if wh.paths("integrity_audit"):
+        require_no_violations(wh.read("integrity_audit", schema=AUDIT_SCHEMA), "the last audit of this warehouse")
+
+
 def dimension_readiness(db: StarTables) -> DataFrame:
     """Row counts of games, platforms and countries and whether each has rows."""
     counts = [db.games, db.platforms, db.countries]
@@ -249,7 +266,7 @@ def cascade_delete_genres(db: StarTables, genre_ids: DataFrame) -> StarTables:
     ids = genre_ids.select("genre_id").distinct()
     return db.with_tables(
         genres=db.genres.join(ids, "genre_id", "left_anti"),
-        game_genres=db.game_genres.join(ids, "genre_id", "left_anti"),
+        game_genres=db.game_genres.join(ids, "genre_id", "left_anti").select(*db.game_genres.columns),
     )
 
 
@@ -268,10 +285,8 @@ def run_orphan_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_integrity_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Audit the delivered tables and store the result in a new work folder."""
-    out = work_folder(spark, "integrity_audit")
-    integrity_audit(load_star(spark, base)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Audit the delivered tables and store the result in a warehouse over them; it then refuses loads."""
+    return store_audit(load_star(spark, base), Warehouse.from_delivered(spark, base, work_folder(spark, "integrity_audit")))
 
 
 def run_dimension_readiness(spark: SparkSession, base: str) -> DataFrame:
@@ -287,8 +302,6 @@ def run_game_cascade_delete(spark: SparkSession, base: str) -> DataFrame:
 
     The delete is applied to a warehouse copy of the delivered tables (games and bridge rewritten).
     """
-    from gamemart.sources.warehouse import Warehouse
-
     wh = Warehouse.from_delivered(spark, base, work_folder(spark, "cascade_delete"), ["games", "game_genres"])
     db = load_star(spark, base).with_tables(games=wh.read("games"), game_genres=wh.read("game_genres"))
     result = cascade_delete_games(db, db.games.select("game_id"))

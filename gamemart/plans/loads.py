@@ -17,7 +17,7 @@ from gamemart.operators.ranking import with_position
 from gamemart.operators.sales import SALE_COLUMNS, earliest_copies
 from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.plans import catalogue as cat
-from gamemart.plans.integrity import IntegrityError, require_dimensions, require_no_violations, sales_totals
+from gamemart.plans.integrity import IntegrityError, require_clean_audit, require_dimensions, require_no_violations, sales_totals
 from gamemart.session import work_folder
 from gamemart.sources.tables import StarTables, load_star, read_table
 from gamemart.sources.warehouse import Warehouse
@@ -80,7 +80,9 @@ def ingest_catalogue(
     staged as the next version, their keys and foreign keys are checked against the current
     tables, and only a clean load is published; on a violation the tables stay unchanged.
     The log record holds how many apps were inserted and skipped, also when none was new.
+    Fails at once when the warehouse's last audit found violations.
     """
+    require_clean_audit(wh)
     spark = wh.spark
     db = wh.star()
     chosen = winners if winners is not None else cat.winning_responses(app_details_raw)
@@ -247,11 +249,13 @@ def sales_quarantine(db: StarTables) -> DataFrame:
 def reload_sales_fact(db: StarTables, wh: Warehouse) -> DataFrame:
     """Replace the fact with the delivered feed: check dimensions, quarantine rejects, renumber, report.
 
-    Fails before writing when games, platforms or countries is empty. Each sale is kept once as
+    Fails before writing when games, platforms or countries is empty, or when the warehouse's last
+    audit found violations. Each sale is kept once as
     its earliest-loaded copy; accepted sales get ids 1..n in ascending delivered `sale_id` (an
     exact distributed numbering) and are written partitioned by sale month together with the
     quarantine, in one commit.
     """
+    require_clean_audit(wh)
     require_dimensions(db)
     hot = hot_keys(db.sales.select("game_id"), "game_id")
     judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales), hot)
