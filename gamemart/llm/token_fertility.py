@@ -1,8 +1,10 @@
 """Quality rules from how a public tokeniser cuts a text, next to simple word and line counts.
 
 Natural text of a language takes few tokens per word, hardly ever falls back to bytes, and spreads
-over many tokens. Each measure has a band per language, placed around the quartiles of all of the
-language's documents; a document outside a band is rejected.
+over many tokens. Characters per token count letters and digits alone, as symbols between words take
+tokens without saying more. Each measure has a band per language, placed around the quartiles of all of
+the language's documents; a document outside a band is rejected. Short texts vary more, so the band for
+characters per token is wider for them.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 # A band reaches this many times the distance between the quartiles beyond them, and at least the slack.
 REACH = 3.0
-SLACK = {"chars_per_token": 0.3, "byte_share": 0.02, "token_entropy": 0.1}
+SLACK = {"chars_per_token": "1 / sqrt(greatest(n_words, 1))", "byte_share": "0.02", "token_entropy": "0.1"}
+FREQUENT = 1000  # languages with at least one in so many rows reach every task; there are at most so many of them
 MOST_WORDS = 500_000  # distinct words whose tokens a task remembers; bounds memory, not results
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\v\f"
+PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
 class WordTokens:
@@ -53,8 +57,8 @@ class WordTokens:
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
             self.tokens = np.concatenate([self.tokens, np.fromiter((t for x in ids for t in x), np.int32)])
 
-    def measure(self, words: list[bytes], chars: int) -> tuple[float, float, float]:
-        """Characters per token, share of byte tokens, and token entropy relative to its maximum."""
+    def measure(self, words: list[bytes], letters: int) -> tuple[float, float, float]:
+        """Letters and digits per token, share of byte tokens, and token entropy relative to its maximum."""
         number, times = np.unique(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)), return_counts=True)
         sizes = self.starts[number + 1] - self.starts[number]
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -65,7 +69,7 @@ class WordTokens:
         shares = np.bincount(tokens, weights)
         shares = shares[shares > 0] / total
         most = np.log(min(total, len(self.is_byte)))
-        return chars / total, float(weights[self.is_byte[tokens]].sum() / total), float(-(shares * np.log(shares)).sum() / most) if total > 1 else 1.0
+        return letters / total, float(weights[self.is_byte[tokens]].sum() / total), float(-(shares * np.log(shares)).sum() / most) if total > 1 else 1.0
 
 
 def count_repeats(data: bytes) -> int:
@@ -111,7 +115,8 @@ def text_fertility(docs: DataFrame, model_file: str, doc_id: str = "doc_id", tex
                 rows = []
                 for t, w in zip(texts, words):
                     counts = _counts(t, w)
-                    rows.append((len(w), *counts, *coder.measure(w, counts[0])))
+                    signs = len(t) - len(t.translate(None, PUNCTUATION))
+                    rows.append((len(w), *counts, *coder.measure(w, counts[0] - signs)))
                 columns = [pa.array(c, pa.int64() if i < 5 else pa.float64()) for i, c in enumerate(zip(*rows))]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("language"), *columns], ["id", "language", *COUNTS, *MEASURES])
 
@@ -121,14 +126,20 @@ def text_fertility(docs: DataFrame, model_file: str, doc_id: str = "doc_id", tex
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
 
-    quartiles = measured.where("not base_failed").groupBy("language").agg(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"q_{m}") for m in MEASURES])
+    clean = [F.percentile_approx(F.when(~F.col("base_failed"), F.col(m)), [0.25, 0.75], 1000).alias(f"q_{m}") for m in MEASURES]
+    bands = stage(measured.groupBy("language").agg(F.count(F.lit(1)).alias("rows"), *clean), "token_bands")
+    total = bands.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    frequent = F.broadcast(bands.where(F.col("rows") * FREQUENT >= total))
+    rare = measured.join(frequent.select("language"), "language", "left_anti").join(bands, "language")
+    banded = measured.join(frequent, "language").unionByName(rare)
+
     inside = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"q_{m}")[0], F.col(f"q_{m}")[1]
-        reach = REACH * (high - low) + SLACK[m]
+        reach = REACH * (high - low) + F.expr(SLACK[m])
         inside = inside & F.col(m).between(low - reach, high + reach)
     verdict = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
-    return measured.join(quartiles, "language", "left").withColumn("kept", verdict).select(F.col("id").alias(doc_id), *COUNTS, "base_failed", "kept", *MEASURES)
+    return banded.withColumn("kept", verdict).select(F.col("id").alias(doc_id), *COUNTS, "base_failed", "kept", *MEASURES)
 
 
 def run_token_fertility(spark: SparkSession, folder: str) -> DataFrame:
