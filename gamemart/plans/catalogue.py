@@ -40,13 +40,14 @@ def _object_keys(body: str) -> Column:
 
 def _app_entry(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add `_keys` (top-level keys, NULL unless the body is a JSON object) and `_entry` (the
-    app's own entry parsed with the declared schema)."""
+    app's own entry parsed with the declared schema).
+
+    The two come out of a generator: filters on them then read its result. As plain columns, each
+    filter would be moved below them with a copy of the whole parse.
+    """
     own = F.expr("get_json_object(body, concat('$.', cast(appid as string)))")
-    return raw.select(
-        "appid", "fetched_at", "body", *(keep or []),
-        _object_keys("body").alias("_keys"),
-        F.from_json(own, schemas.APP_ENTRY).alias("_entry"),
-    )
+    parsed = F.struct(_object_keys("body").alias("_keys"), F.from_json(own, schemas.APP_ENTRY).alias("_entry"))
+    return raw.select("appid", "fetched_at", "body", *(keep or []), F.inline(F.array(parsed)))
 
 
 def _fields(entry: Column) -> list[Column]:

@@ -290,3 +290,9 @@ def test_text_after_the_json_object_makes_a_body_unusable(spark):
     rows = [(1, now, summary), (2, now, summary + " trailing"), (3, now, summary + "," + summary), (4, now, f" {summary}\n")]
     raw = spark.createDataFrame(rows, "appid bigint, fetched_at timestamp_ntz, body string")
     assert sorted(r.appid for r in cat.parse_review_summaries(raw).collect()) == [1, 4]
+
+
+def test_each_body_is_parsed_once(spark):
+    raw = read_table(spark, sf_dir("odd"), "app_details_raw")
+    plan = cat.winning_responses(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
