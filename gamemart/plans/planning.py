@@ -211,16 +211,30 @@ def country_draw(chosen_platforms: DataFrame, countries: DataFrame, seed: int =
 
 # ---------------------------------------------------------------- splits and prices
 
-def _split(totals: DataFrame, total_col: str, members: DataFrame, weights: DataFrame, group: list[str],
+def _split(totals: DataFrame, total_col: str, members: DataFrame | None, weights: DataFrame, group: list[str],
            member_col: str, out_col: str) -> DataFrame:
-    """max(1, floor(total x w_m / sum of w over the group's members)), in exact integer arithmetic."""
-    m = members.join(F.broadcast(weights.select(member_col, "w")), member_col)
-    m = m.withColumn("_sum_w", F.sum("w").over(Window.partitionBy(*group)))
-    joined = totals.join(m, group)
-    part = F.expr(f"(cast({total_col} as decimal(38,0)) * w) div _sum_w")
+    """max(1, floor(total x w_m / sum of w over the group's members)), in exact integer arithmetic.
+
+    Without `members` every group has all of `weights`, whose sum is then the same for each row, so
+    no row has to meet the others of its group.
+    """
+    w = weights.select(member_col, "w").where(F.col(member_col).isNotNull())
+    if members is None:
+        joined = totals.crossJoin(F.broadcast(w.withColumn("_sum_w", F.sum("w").over(Window.partitionBy()))))
+    else:
+        m = members.join(F.broadcast(w), member_col).withColumn("_sum_w", F.sum("w").over(Window.partitionBy(*group)))
+        # Both sides grow with the catalogue, though their files look small: never copy one to every task.
+        joined = totals.join(m.hint("merge"), group)
+    # whole numbers of 64 bits are several times faster; products that don't fit them take the wider type
+    part = F.expr(f"coalesce(try_multiply({total_col}, try_cast(w as bigint)) div try_cast(_sum_w as bigint), (cast({total_col} as decimal(38,0)) * w) div _sum_w)")
     return joined.withColumn(out_col, F.greatest(F.lit(1), part).cast("bigint")).drop("w", "_sum_w")
 
 
+def _by_game(rows: DataFrame) -> DataFrame:
+    """`rows` spread over all tasks by game, as a small file of games becomes very many planned rows."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), "game_id")
+
+
 def allocate_units(baseline: DataFrame, platforms: DataFrame, countries: DataFrame,
                    platform_members: DataFrame | None = None, country_members: DataFrame | None = None,
                    platform_weights: dict[int, float] | None = None,
@@ -232,14 +246,12 @@ def allocate_units(baseline: DataFrame, platforms: DataFrame, countries: DataFra
     pw = member_weights(platforms, "platform_id", DEFAULT_PLATFORM_WEIGHTS if platform_weights is None else platform_weights)
     cw = member_weights(countries, "country_id", country_weights)
     group = ["game_id", "month"]
-    if platform_members is None:
-        platform_members = baseline.select(*group).crossJoin(F.broadcast(platforms.select("platform_id")))
-    per_platform = _split(baseline, "units", platform_members.select(*group, "platform_id"), pw, group,
-                          "platform_id", "platform_units")
-    if country_members is None:
-        country_members = per_platform.select(*group, "platform_id").crossJoin(F.broadcast(countries.select("country_id")))
-    per_country = _split(per_platform, "platform_units", country_members.select(*group, "platform_id", "country_id"),
-                         cw, [*group, "platform_id"], "country_id", "country_units")
+    if platform_members is not None:
+        platform_members = platform_members.select(*group, "platform_id")
+    if country_members is not None:
+        country_members = country_members.select(*group, "platform_id", "country_id")
+    per_platform = _split(_by_game(baseline), "units", platform_members, pw, group, "platform_id", "platform_units")
+    per_country = _split(per_platform, "platform_units", country_members, cw, [*group, "platform_id"], "country_id", "country_units")
     return per_country.select(*group, "platform_id", "country_id", F.col("country_units").alias("units"))
 
 

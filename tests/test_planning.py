@@ -66,6 +66,23 @@ def test_weights_and_splits(spark):
     assert got[(1, 1)] == 69 and got[(1, 4)] == 30 and got[(2, 1)] == 1 and got[(2, 4)] == 1
 
 
+def _plan(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_units_are_split_where_their_game_is(spark, capsys):
+    base = sf_dir("sf0.01")
+    dims = read_table(spark, base, "platforms"), read_table(spark, base, "countries")
+    split = planning.allocate_units(planning.baseline_demand(read_table(spark, base, "games")), *dims)
+    plan = _plan(split, capsys)
+    # the planned rows move once, before they multiply, and are never copied to every task
+    assert plan.count("hashpartitioning(game_id") == 1 and "windowspecdefinition(game_id" not in plan and "Join [game_id" not in plan
+    huge = spark.createDataFrame([(1, dt.date(2024, 1, 1), 10 ** 16)], "game_id bigint, month date, units bigint")
+    got = {r.platform_id: r.units for r in planning.allocate_units(huge, dims[0].where("platform_id in (1, 4)"), dims[1].where("country_id = 1")).collect()}
+    assert got == {1: 10 ** 16 * 45 // 65, 4: 10 ** 16 * 20 // 65}
+
+
 def _h(text):
     return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16)
 
