@@ -19,6 +19,7 @@ from gamemart.sources.warehouse import Warehouse
 
 COMPARED = ("publishers", "developers", "genres", "games", "game_genres")
 RANGES = 4096  # at most, for each table; bounds what the driver sees of it
+MOST_SPANS = 64  # in one condition, as Spark can't plan one with thousands of parts
 Span = tuple[int, int]
 
 
@@ -45,9 +46,17 @@ def differing_spans(old: DataFrame, new: DataFrame) -> list[Span]:
     return spans
 
 
+def _joined_spans(spans: list[Span], most: int = MOST_SPANS) -> list[Span]:
+    """At most `most` spans that cover all of `spans`, closing the narrowest gaps between them."""
+    gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[:most - 1]
+    edges = [0, *sorted(gaps), len(spans)]
+    return [(spans[a][0], spans[b - 1][1]) for a, b in zip(edges, edges[1:]) if a < b]
+
+
 def _within(key: str, spans: list[Span]) -> Column:
+    """Whether a row may lie in one of `spans`. Equal rows read beside them drop out in the comparison."""
     found = F.lit(False)
-    for start, end in spans:
+    for start, end in _joined_spans(spans):
         found = found | F.col(key).between(start, end)
     return found
 

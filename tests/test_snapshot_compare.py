@@ -37,3 +37,18 @@ def test_only_differing_ranges_are_read(spark):
     assert len(spans) == 2 and all(end - start < 30 for start, end in spans)
     assert all(any(start <= i <= end for start, end in spans) for i in (500, 70_000))
     assert compare.differing_spans(rows, rows) == [] == compare.differing_spans(rows.limit(0), rows.limit(0))
+
+
+def test_changes_scattered_over_thousands_of_ranges(spark):
+    rows = spark.range(100_000).select("id", (F.col("id") % 7).alias("value"))
+    changed = rows.withColumn("value", F.when(F.col("id") % 50 == 0, -1).otherwise(F.col("value")))
+    assert len(compare.differing_spans(rows, changed)) > 1_000
+    found = compare.compare_rows(rows, changed, ["id"])
+    assert found.where("change = 'changed' and row_key % 50 = 0").count() == found.count() == 2_000
+
+
+def test_joined_spans_cover_all_and_close_the_narrowest_gaps():
+    spans = [(0, 9), (20, 29), (100, 109), (115, 119)]
+    assert compare._joined_spans(spans, 2) == [(0, 29), (100, 119)]
+    assert compare._joined_spans(spans, 1) == [(0, 119)]
+    assert compare._joined_spans(spans) == spans and compare._joined_spans([]) == []
