@@ -259,7 +259,8 @@ def price_allocations(allocations: DataFrame, games: DataFrame) -> DataFrame:
     """units x list price to the cent; 0.00 for free or unpriced games."""
     prices = games.select("game_id", "base_price_usd").dropDuplicates(["game_id"])
     revenue = F.coalesce(F.col("units").cast("decimal(20,0)") * F.col("base_price_usd"), F.lit(0)).cast("decimal(14,2)")
-    return allocations.join(prices, "game_id", "left").select(
+    # `allocate_units` leaves its rows spread by game, so only the prices move, and its many rows need no sort.
+    return allocations.join(prices.hint("shuffle_hash"), "game_id", "left").select(
         "game_id", "month", "platform_id", "country_id", "units", revenue.alias("revenue_usd"))
 
 

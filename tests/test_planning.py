@@ -83,6 +83,19 @@ def test_units_are_split_where_their_game_is(spark, capsys):
     assert got == {1: 10 ** 16 * 45 // 65, 4: 10 ** 16 * 20 // 65}
 
 
+def test_prices_come_to_the_planned_rows(spark, capsys):
+    base = sf_dir("sf0.01")
+    games = read_table(spark, base, "games")
+    split = planning.allocate_units(planning.baseline_demand(games), read_table(spark, base, "platforms"), read_table(spark, base, "countries"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a catalogue too large to copy
+    try:
+        plan = _plan(planning.price_allocations(split, games), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin [game_id" in plan and "Sort [game_id" not in plan and plan.count("hashpartitioning(game_id") == 2
+
+
 def _h(text):
     return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16)
 
