@@ -20,6 +20,8 @@ def unseen_sales(wh: Warehouse, firsts: DataFrame) -> DataFrame:
     `seen_sales` in the commit that stores them.
     """
     bucketed = firsts.withColumn("bucket", F.pmod(F.xxhash64("sale_id"), F.lit(BUCKETS)).cast("int"))
+    if not wh.paths("seen_sales"):
+        return bucketed
     buckets = [r[0] for r in bucketed.select("bucket").distinct().collect()]
-    seen = wh.read("seen_sales", schema=SEEN_SCHEMA).where(F.col("bucket").isin(buckets))
-    return bucketed.join(seen, ["sale_id", "bucket"], "left_anti")
+    seen = wh.read("seen_sales", schema=SEEN_SCHEMA).where(F.col("bucket").isin(buckets)).select("sale_id")
+    return bucketed.join(seen, "sale_id", "left_anti")

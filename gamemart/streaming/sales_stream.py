@@ -20,14 +20,22 @@ from gamemart.sources.seen_sales import SEEN_SCHEMA, unseen_sales
 from gamemart.sources.warehouse import Warehouse
 
 CLEAN_SCHEMA = T.StructType([*schemas.GAME_SALES.fields, T.StructField("sale_month", schemas.DATE)])
+# Each batch costs several jobs and a look at all seen sales, so many small files are read together.
+BATCH_BYTES = 2 ** 30
 TOTALS_SCHEMA = ("platform_id bigint, month date, total_units bigint, total_revenue decimal(24,2), late_sales bigint")
 
 
-def run_stream(spark: SparkSession, source: str, checkpoint: str, handler, max_files: int = 1,
+def run_stream(spark: SparkSession, source: str, checkpoint: str, handler, max_files: int | None = 1,
                schema=schemas.GAME_SALES) -> None:
-    """Drain the landing folder (or glob) through `handler(batch, epoch)` and stop."""
+    """Drain the landing folder (or glob) through `handler(batch, epoch)` and stop.
+
+    A batch has `max_files` files, or with None as many as make up `BATCH_BYTES`. Its column `_arrival` orders
+    the rows by file and place in it, as Spark reads the files of a batch in any order.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
     query = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+        spark.readStream.schema(schema).option(*limit).parquet(source)
+        .select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_arrival"))
         .writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
@@ -40,11 +48,10 @@ def _done(wh: Warehouse, epoch: int) -> bool:
 
 def first_copies(batch: DataFrame) -> DataFrame:
     """Per sale_id in the batch: its copy with the smallest loaded_at, then first in arrival order."""
-    seq = batch.withColumn("_seq", F.monotonically_increasing_id())
-    cols = [c for c in batch.columns if c != "sale_id"]
+    cols = [c for c in batch.columns if c not in ("sale_id", "_arrival")]
     return (
-        seq.groupBy("sale_id")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("loaded_at", "_seq")).alias("_c"))
+        batch.groupBy("sale_id")
+        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("loaded_at", "_arrival")).alias("_c"))
         .select("sale_id", *[F.col(f"_c.{c}").alias(c) for c in cols])
         .withColumn("sale_month", F.trunc("sale_date", "month"))
     )
@@ -75,7 +82,7 @@ def dedup_batch(wh: Warehouse, batch: DataFrame, epoch: int, compact_every: int
     _compact_now(wh, "seen_sales", compact_every)
 
 
-def stream_dedup(spark: SparkSession, source: str, root: str, max_files: int = 1, compact_every: int = 100) -> DataFrame:
+def stream_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = 1, compact_every: int = 100) -> DataFrame:
     """Run the de-duplicating stream from `source` into the warehouse at `root`; returns the clean table.
 
     The clean table is compacted into one version whenever it spans `compact_every` versions.
@@ -140,7 +147,7 @@ def _totals_schema():
 
 
 def stream_monthly_platform(spark: SparkSession, source: str, root: str, lateness_days: int = 45,
-                            max_files: int = 1, compact_every: int = 100) -> DataFrame:
+                            max_files: int | None = 1, compact_every: int = 100) -> DataFrame:
     """Run the totals stream from `source`; returns per platform and sale month the timely units
     and revenue and the number of late sales."""
     wh = Warehouse(spark, root) if _exists(spark, root) else Warehouse.empty(spark, root)
@@ -161,7 +168,7 @@ def delivered_feed(base: str) -> str:
 
 
 def run_sales_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return stream_dedup(spark, delivered_feed(base), work_folder(spark, "sales_stream_dedup"))
+    return stream_dedup(spark, delivered_feed(base), work_folder(spark, "sales_stream_dedup"), max_files=None)
 
 
 def run_sales_stream_monthly_platform(spark: SparkSession, base: str) -> DataFrame:

@@ -140,3 +140,20 @@ def test_streams_keep_a_sale_once_whatever_month_its_copies_name(spark):
     source = _landing(spark, feed, 3)
     clean = sales_stream.stream_dedup(spark, source, tempfile.mkdtemp(prefix="gamemart-once-") + "/wh")
     assert clean.count() == feed.select("sale_id").distinct().count()
+
+
+def _unequal_files(spark) -> str:
+    """Two files, the first much smaller, each with a copy of sale 1 loaded at the same time; rows are made up."""
+    folder = tempfile.mkdtemp(prefix="gamemart-unequal-")
+    day, loaded = dt.date(2024, 5, 3), dt.datetime(2024, 5, 4)
+    for name, units, ids in (("part0", 5, range(1, 2)), ("part1", 9, range(1, 5_001))):
+        rows = [(i, i, 1, 1, day, units, None, loaded) for i in ids]
+        spark.createDataFrame(rows, schemas.GAME_SALES).coalesce(1).write.parquet(f"{folder}/{name}")
+    return folder + "/part*"
+
+
+def test_dedup_reads_small_files_together_in_their_order(spark):
+    root = tempfile.mkdtemp(prefix="gamemart-together-") + "/wh"
+    clean = sales_stream.stream_dedup(spark, _unequal_files(spark), root, max_files=None)
+    assert Warehouse(spark, root).info("epoch") == ["0"]
+    assert clean.count() == 5_000 and clean.where("sale_id = 1").first().units_sold == 5
