@@ -172,4 +172,4 @@ def run_sales_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_sales_stream_monthly_platform(spark: SparkSession, base: str) -> DataFrame:
-    return stream_monthly_platform(spark, delivered_feed(base), work_folder(spark, "sales_stream_totals"))
+    return stream_monthly_platform(spark, delivered_feed(base), work_folder(spark, "sales_stream_totals"), max_files=None)

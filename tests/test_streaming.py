@@ -157,3 +157,10 @@ def test_dedup_reads_small_files_together_in_their_order(spark):
     clean = sales_stream.stream_dedup(spark, _unequal_files(spark), root, max_files=None)
     assert Warehouse(spark, root).info("epoch") == ["0"]
     assert clean.count() == 5_000 and clean.where("sale_id = 1").first().units_sold == 5
+
+
+def test_totals_read_small_files_together_in_their_order(spark):
+    root = tempfile.mkdtemp(prefix="gamemart-together-") + "/wh"
+    totals = sales_stream.stream_monthly_platform(spark, _unequal_files(spark), root, max_files=None)
+    assert Warehouse(spark, root).info("epoch") == ["0"]
+    assert [r.total_units for r in totals.collect()] == [5 + 9 * 4_999]
