@@ -25,8 +25,7 @@ from gamemart.streaming.sales_stream import run_stream
 def payload_batch(wh: Warehouse, batch: DataFrame, epoch: int, scores: DataFrame, load_time: dt.datetime) -> None:
     if str(epoch) in wh.info("epoch"):
         return
-    ordered = batch.withColumn("_seq", F.monotonically_increasing_id())
-    winners = cat.winning_responses(ordered, order_by=["_seq"])
+    winners = cat.winning_responses(batch, order_by=["_arrival"])
     ingest_catalogue(wh, batch, batch, load_time, winners=winners, scores=scores, info={"epoch": str(epoch)})
 
 
@@ -49,7 +48,7 @@ def loaded_games(wh: Warehouse, known_games: DataFrame) -> DataFrame:
 
 
 def stream_payloads(spark: SparkSession, source: str, wh: Warehouse, review_summaries_raw: DataFrame,
-                    load_time: dt.datetime, checkpoint: str, max_files: int = 1) -> None:
+                    load_time: dt.datetime, checkpoint: str, max_files: int | None = 1) -> None:
     """Drain the landing folder into the warehouse catalogue; review scores use the whole review table."""
     scores_path = f"{wh.root}/_staging/review_scores"
     cat.review_scores(review_summaries_raw).write.mode("overwrite").parquet(scores_path)
@@ -63,5 +62,5 @@ def run_payload_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     known = read_table(spark, base, "games").select("game_id")
     stream_payloads(spark, f"{base.rstrip('/')}/{{app_details_raw.parquet}}", wh,
                     read_table(spark, base, "review_summaries_raw"), dt.datetime.now().replace(microsecond=0),
-                    f"{wh.root}/_checkpoint")
+                    f"{wh.root}/_checkpoint", max_files=None)
     return loaded_games(wh, known)

@@ -164,3 +164,14 @@ def test_totals_read_small_files_together_in_their_order(spark):
     totals = sales_stream.stream_monthly_platform(spark, _unequal_files(spark), root, max_files=None)
     assert Warehouse(spark, root).info("epoch") == ["0"]
     assert [r.total_units for r in totals.collect()] == [5 + 9 * 4_999]
+
+
+def test_responses_in_small_files_load_together_in_their_order(spark):
+    base, folder = sf_dir("sf0.01"), tempfile.mkdtemp(prefix="gamemart-responses-")
+    body = '{"77": {"success": true, "data": {"type": "game", "name": "%s"}}}'  # made up, as are the names
+    for name, titles in (("part0", ["First"]), ("part1", ["Later"] * 500)):
+        spark.createDataFrame([(77, dt.datetime(2026, 1, 1), body % t) for t in titles], schemas.LANDED).coalesce(1).write.parquet(f"{folder}/{name}")
+    wh = Warehouse.from_delivered(spark, base, tempfile.mkdtemp(prefix="gamemart-together-") + "/wh")
+    payload_stream.stream_payloads(spark, folder + "/part*", wh, read_table(spark, base, "review_summaries_raw"), dt.datetime(2026, 2, 1), f"{wh.root}/_checkpoint", max_files=None)
+    assert wh.info("epoch") == ["0"]
+    assert [r.title for r in wh.read("games").where("steam_appid = 77").collect()] == ["First"]
