@@ -24,6 +24,9 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
     "sales": schemas.INPUT_SCHEMAS["game_sales"],
 }
 
+# A task sorts at most about this many rows, so its memory doesn't grow with the table.
+ROWS_PER_FILE = 1_000_000
+
 MANIFEST_SCHEMA = "table_name string, position int, row_count bigint"
 
 
@@ -81,19 +84,22 @@ def _portable_schema(schema: T.StructType) -> T.StructType:
 
 
 def export_snapshot(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
-    """Write the non-empty tables in snapshot order, then the manifest; returns the manifest."""
+    """Write the non-empty tables in snapshot order, then the manifest; returns the manifest.
+
+    A table has `partitions` files, by default as many as its number of rows needs.
+    """
     spark = next(iter(tables.values())).sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     manifest = []
     for name in SNAPSHOT_ORDER:
         df = tables.get(name)
-        if df is None or df.isEmpty():
+        rows = 0 if df is None else df.count()
+        if not rows:
             continue
         first = df.columns[0]
-        ordered = to_portable_types(df).repartitionByRange(n, F.col(first).asc_nulls_first()).sortWithinPartitions(
-            F.col(first).asc_nulls_first()
-        )
-        ordered.write.mode("overwrite").format(fmt).option("header", "true").save(f"{path}/{name}")
+        n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), -(-rows // ROWS_PER_FILE))
+        # Rows are sorted in their own types, which are much shorter than the portable text.
+        ordered = df.repartitionByRange(n, F.col(first).asc_nulls_first()).sortWithinPartitions(F.col(first).asc_nulls_first())
+        to_portable_types(ordered).write.mode("overwrite").format(fmt).option("header", "true").save(f"{path}/{name}")
         count = spark.read.schema(_portable_schema(df.schema)).format(fmt).option("header", "true").load(f"{path}/{name}").count()
         manifest.append((name, len(manifest) + 1, count))
     result = spark.createDataFrame(manifest, MANIFEST_SCHEMA)

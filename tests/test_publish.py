@@ -58,6 +58,15 @@ def test_snapshot_round_trip_and_absent_tables(spark):
     assert counts["genres"] == 0 and counts["sales"] == 0 and counts["games"] == tables["games"].count()
 
 
+def test_a_larger_table_is_exported_in_more_files(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "ROWS_PER_FILE", 100)
+    sales = load_star(spark, sf_dir("sf0.001")).sales
+    path = tempfile.mkdtemp(prefix="gamemart-snap-") + "/s"
+    snapshot.export_snapshot({"sales": sales}, path)
+    sizes = [r["count"] for r in spark.read.parquet(f"{path}/sales").groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == sales.count() and max(sizes) < 1_000 < sum(sizes)
+
+
 def test_stored_reports_match_direct(spark):
     db = edge_tables(spark)
     out = tempfile.mkdtemp(prefix="gamemart-reports-") + "/r"
