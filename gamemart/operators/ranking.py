@@ -88,8 +88,14 @@ def with_position(
 
     The order columns must be unique per row.
     """
-    n = _partitions(df, partitions)
     start_col = start if isinstance(start, Column) else F.lit(start)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    placed = _prefix_counts(df.withColumn("_one", F.lit(1)), ordered, "_one", n)
-    return placed.withColumn(position_col, (F.col("_before") + start_col).cast("bigint")).drop("_one", "_before")
+    # The id counts the rows of each sorted partition from 0 in its lower 33 bits, above them stands the partition.
+    # So a row needs no second shuffle, only the number of rows in earlier partitions.
+    placed = df.repartitionByRange(_partitions(df, partitions), *ordered).sortWithinPartitions(*ordered).withColumn(
+        "_id", F.monotonically_increasing_id()).checkpoint(eager=True).withColumn("_part", F.shiftright("_id", 33))
+    totals = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.col("_id").bitwiseAND(F.lit(2 ** 33 - 1)) + start_col
+    return placed.join(F.broadcast(offsets), "_part").withColumn(position_col, position.cast("bigint")).drop("_id", "_part", "_offset")

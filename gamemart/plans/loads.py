@@ -264,7 +264,9 @@ def reload_sales_fact(db: StarTables, wh: Warehouse) -> DataFrame:
     judged = wh.spark.read.parquet(stage)
     rejected = judged.where(F.col("reason").isNotNull())
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    numbered = with_position(accepted, ["sale_id"], position_col="_new_id")
+    # a task sorts about a million sales, however many there are
+    partitions = max(int(wh.spark.conf.get("spark.sql.shuffle.partitions", "8")), judged.count() // 1_000_000)
+    numbered = with_position(accepted, ["sale_id"], position_col="_new_id", partitions=partitions)
     fact = numbered.select(
         F.col("_new_id").alias("sale_id"), *[F.col(c) for c in SALE_COLUMNS],
         F.trunc("sale_date", "month").alias("sale_month"),

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from gamemart.operators.ranking import with_position, with_rank
 
@@ -53,3 +54,13 @@ def test_many_partitions_number_every_row_once(spark):
     df = spark.range(300_000).selectExpr("id * 7919 % 300007 as k")
     out = with_position(df, ["k"], partitions=1000).selectExpr("min(position) lo", "max(position) hi", "count(distinct position) n", "corr(k, position) c").first()
     assert (out.lo, out.hi, out.n) == (1, 300_000, 300_000) and out.c > 0.999
+
+
+def test_positions_need_no_window_over_the_rows(spark, capsys):
+    df = spark.range(10_000).select((F.col("id") * 7919 % 10_007).alias("k"), F.lit("x").alias("text"))
+    placed = with_position(df, ["k"], partitions=7)
+    placed.explain()
+    plan = capsys.readouterr().out
+    assert "windowspecdefinition(_part" not in plan and "hashpartitioning(k" not in plan
+    rows = placed.orderBy("k").collect()
+    assert [r.position for r in rows] == list(range(1, 10_001)) and placed.columns == ["k", "text", "position"]
