@@ -175,18 +175,21 @@ def weighted_member_sample(baseline: DataFrame, members: DataFrame, member_col:
                            k: Column, seed: int = DEFAULT_SEED, key_parts: list[Column] | None = None) -> DataFrame:
     """Choose k members per group by weight (Efraimidis-Spirakis keys -ln(u) / share), repeatably.
 
-    `members` is a small fixed dimension with `member_col` and `share`, broadcast to every group.
+    `members` is a small fixed dimension with `member_col` and `share`; `baseline` has one row per group. Each row
+    gets all members as an array and draws from it, so no rows are shuffled or sorted.
     Returns the group columns, the member and `draw_rank` 1..k (ascending key, ties by id).
     """
     parts = key_parts or [F.col(c) if c != "month" else F.date_format("month", "yyyy-MM-dd") for c in group]
-    expanded = baseline.select(*group, k.alias("_k"), *[p.alias(f"_p{i}") for i, p in enumerate(parts)]).crossJoin(
-        F.broadcast(members.select(member_col, "share"))
-    )
+    offered = members.agg(F.collect_list(F.struct(member_col, "share")).alias("_members"))
+    rows = baseline.select(*group, k.cast("int").alias("_k"), *[p.alias(f"_p{i}") for i, p in enumerate(parts)]).crossJoin(F.broadcast(offered))
     part_cols = [F.col(f"_p{i}") for i in range(len(parts))]
-    draw_key = -F.log(md5_uniform(_key(seed, *part_cols, F.col(member_col)))) / F.col("share")
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(draw_key, F.col(member_col)))
-    return expanded.withColumn("draw_rank", rank).where(F.col("draw_rank") <= F.col("_k")).select(
-        *group, member_col, F.col("draw_rank").cast("int"))
+
+    def keyed(m: Column) -> Column:
+        return F.struct((-F.log(md5_uniform(_key(seed, *part_cols, m[member_col]))) / m["share"]).alias("key"), m[member_col].alias("id"))
+
+    drawn = F.slice(F.sort_array(F.transform("_members", keyed)), 1, F.col("_k"))
+    return rows.select(*group, F.posexplode(drawn).alias("_before", "_drawn")).select(
+        *group, F.col("_drawn.id").alias(member_col), (F.col("_before") + 1).alias("draw_rank"))
 
 
 def platform_draw(baseline: DataFrame, platforms: DataFrame, seed: int = DEFAULT_SEED,
@@ -195,7 +198,7 @@ def platform_draw(baseline: DataFrame, platforms: DataFrame, seed: int = DEFAULT
     shares = member_weights(platforms, "platform_id", DEFAULT_PLATFORM_WEIGHTS if weights is None else weights)
     month_text = F.date_format("month", "yyyy-MM-dd")
     k = F.lit(2) + F.pmod(md5_int(_key(seed, F.col("game_id"), month_text, "k")), F.lit(3))
-    return weighted_member_sample(baseline, shares, "platform_id", ["game_id", "month"], k, seed,
+    return weighted_member_sample(_by_game(baseline), shares, "platform_id", ["game_id", "month"], k, seed,
                                   [F.col("game_id"), month_text])
 
 

@@ -117,6 +117,13 @@ def test_weighted_draw_matches_rule(spark):
         assert sorted(got[r.game_id]) == [(i + 1, p) for i, (_, p) in enumerate(keys[:k])]
 
 
+def test_draws_sort_no_planned_rows(spark, capsys):
+    base = sf_dir("sf0.01")
+    chosen = planning.platform_draw(planning.baseline_demand(read_table(spark, base, "games")), read_table(spark, base, "platforms"))
+    plan = _plan(planning.country_draw(chosen, read_table(spark, base, "countries")), capsys)
+    assert "windowspecdefinition(game_id" not in plan and "Sort [game_id" not in plan
+
+
 def test_plan_build_and_prices(spark):
     import tempfile
     base = sf_dir("sf0.01")
