@@ -21,8 +21,8 @@ from gamemart.operators.sales import earliest_copies, month_start, quarter_start
 from gamemart.operators.skew import hot_keys
 from gamemart.plans import dashboard, measures, reports
 from gamemart.plans.integrity import IntegrityError
-from gamemart.plans.loads import reload_sales_fact, sale_rejection
-from gamemart.session import work_folder
+from gamemart.plans.loads import SALES_PER_TASK, reload_sales_fact, sale_rejection
+from gamemart.session import shuffle_partitions_for, work_folder
 from gamemart.sources.tables import StarTables, load_star
 from gamemart.sources.warehouse import Warehouse
 
@@ -224,11 +224,12 @@ def clean_fact_reports(db: StarTables, wh: Warehouse) -> DataFrame:
     reload_sales_fact(db, wh)
     clean = db.with_tables(sales=wh.read("sales"))
     parts = []
-    for name, build in FACT_REPORTS.items():
-        path = f"{wh.root}/_reports/{name}"
-        build(clean).write.parquet(path)
-        stored = wh.spark.read.parquet(path)
-        parts.append(stored.select(F.lit(name).alias("report"), _as_text(stored).alias("cells")))
+    with shuffle_partitions_for(wh.spark, clean.sales.count(), SALES_PER_TASK):
+        for name, build in FACT_REPORTS.items():
+            path = f"{wh.root}/_reports/{name}"
+            build(clean).write.parquet(path)
+            stored = wh.spark.read.parquet(path)
+            parts.append(stored.select(F.lit(name).alias("report"), _as_text(stored).alias("cells")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -18,10 +18,13 @@ from gamemart.operators.sales import SALE_COLUMNS, earliest_copies
 from gamemart.operators.skew import hot_keys, split_hot_join
 from gamemart.plans import catalogue as cat
 from gamemart.plans.integrity import IntegrityError, require_clean_audit, require_dimensions, require_no_violations, sales_totals
-from gamemart.session import work_folder
+from gamemart.session import shuffle_partitions_for, work_folder
 from gamemart.sources.tables import StarTables, load_star, read_table
 from gamemart.sources.warehouse import Warehouse
 
+# A task of a job on all sales handles about this many, so its memory doesn't grow with the feed.
+SALES_PER_TASK = 1_000_000
+
 # ---------------------------------------------------------------- catalogue loads
 
 
@@ -258,25 +261,25 @@ def reload_sales_fact(db: StarTables, wh: Warehouse) -> DataFrame:
     require_clean_audit(wh)
     require_dimensions(db)
     hot = hot_keys(db.sales.select("game_id"), "game_id")
-    judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales), hot)
-    stage = f"{wh.root}/_staging/v={wh.version() + 1:08d}/judged"
-    judged.write.mode("overwrite").parquet(stage)
-    judged = wh.spark.read.parquet(stage)
-    rejected = judged.where(F.col("reason").isNotNull())
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    # a task sorts about a million sales, however many there are
-    partitions = max(int(wh.spark.conf.get("spark.sql.shuffle.partitions", "8")), judged.count() // 1_000_000)
-    numbered = with_position(accepted, ["sale_id"], position_col="_new_id", partitions=partitions)
-    fact = numbered.select(
-        F.col("_new_id").alias("sale_id"), *[F.col(c) for c in SALE_COLUMNS],
-        F.trunc("sale_date", "month").alias("sale_month"),
-    )
-    version = wh.commit(
-        # rows of a month go to as many tasks as its size needs, so each month gets few, even files
-        {"sales": ("replace", fact.hint("rebalance", "sale_month")), "sales_quarantine": ("replace", rejected)},
-        {"load": "sales_reload"},
-        partition_by={"sales": ["sale_month"]},
-    )
+    with shuffle_partitions_for(wh.spark, db.sales.count(), SALES_PER_TASK) as partitions:
+        # copies meet before they are sorted, so no task sorts a whole input file
+        judged = sale_rejection(db.games, db.platforms, db.countries, earliest_copies(db.sales.repartition("sale_id")), hot)
+        stage = f"{wh.root}/_staging/v={wh.version() + 1:08d}/judged"
+        judged.write.mode("overwrite").parquet(stage)
+        judged = wh.spark.read.parquet(stage)
+        rejected = judged.where(F.col("reason").isNotNull())
+        accepted = judged.where(F.col("reason").isNull()).drop("reason")
+        numbered = with_position(accepted, ["sale_id"], position_col="_new_id", partitions=partitions)
+        fact = numbered.select(
+            F.col("_new_id").alias("sale_id"), *[F.col(c) for c in SALE_COLUMNS],
+            F.trunc("sale_date", "month").alias("sale_month"),
+        )
+        version = wh.commit(
+            # rows of a month go to as many tasks as its size needs, so each month gets few, even files
+            {"sales": ("replace", fact.hint("rebalance", "sale_month")), "sales_quarantine": ("replace", rejected)},
+            {"load": "sales_reload"},
+            partition_by={"sales": ["sale_month"]},
+        )
     loaded = wh.spark.read.parquet(wh._folder("sales", version)).select("sale_id", *SALE_COLUMNS)
     return sales_totals(loaded)
 

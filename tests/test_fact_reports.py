@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gamemart import schemas
 from gamemart.operators.sales import distinct_sales, earliest_copies
-from gamemart.plans import dashboard, fact_reports, measures
+from gamemart.plans import dashboard, fact_reports, loads, measures, reports
 from gamemart.sources.warehouse import Warehouse
 from tests.edge import edge_tables
 
@@ -90,6 +90,30 @@ def test_every_report_reads_the_stored_fact(spark, db, tmp_path):
     assert ["P1", "160.00", "16", "0.727273"] in [r.cells for r in out if r.report == "platform_revenue_share"]
 
 
+def test_more_sales_are_dealt_over_more_tasks(spark, db, tmp_path, monkeypatch):
+    sales = spark.range(2000).select(
+        F.col("id").alias("sale_id"), (F.col("id") % 2 + 1).alias("game_id"), F.lit(1).cast("long").alias("platform_id"), F.lit(1).cast("long").alias("country_id"),
+        F.lit(dt.date(2023, 1, 1)).alias("sale_date"), F.lit(1).alias("units_sold"), F.lit(D("1.00")).cast("decimal(14,2)").alias("revenue_usd"),
+        F.lit("2023-01-02").cast("timestamp_ntz").alias("loaded_at"))
+    for module in (loads, fact_reports):
+        monkeypatch.setattr(module, "SALES_PER_TASK", 100)
+    monkeypatch.setattr(fact_reports, "FACT_REPORTS", {"executive_sale_rows": reports.executive_sale_rows})
+    # so few rows would be merged into one task and need no shuffle
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in (*changed, "spark.sql.shuffle.partitions")}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        fact_reports.clean_fact_reports(db.with_tables(sales=sales), Warehouse.empty(spark, str(tmp_path / "w")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for folder in ("_staging/v=00000001/judged", "_reports/executive_sale_rows"):
+        sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "w" / folder)).groupBy("_metadata.file_path").count().collect()]
+        assert sum(sizes) == 2000 and max(sizes) < 500, folder  # four tasks would hold 500 or more
+
+
 def test_growth_under_a_date_filter_keeps_the_month_before(spark, db, tmp_path):
     chosen = measures.SalesFilter(date_from=dt.date(2023, 2, 1), date_to=dt.date(2023, 4, 30))
     want = [r for r in rows(measures.revenue_mom_by_month(db), "year", "month_number") if r[0] == 2023 and 2 <= r[1] <= 4]
